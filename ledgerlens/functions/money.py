@@ -80,3 +80,13 @@ def money_sum(df, group_cols, value: str, out: str):
     parts = exact_parts(F.col(value), out)
     res = df.groupBy(*group_cols).agg(*parts)
     return drop_parts(res.withColumn(out, finish_sum(out)), out)
+
+
+def merge_parts(prefix: str) -> list[Column]:
+    """Aggregates that combine ``exact_parts`` columns of several partial groups."""
+    return [
+        F.sum(f"{prefix}__dec").alias(f"{prefix}__dec"),
+        F.sum(f"{prefix}__n").alias(f"{prefix}__n"),
+        F.max(f"{prefix}__odd").alias(f"{prefix}__odd"),
+        F.sum(f"{prefix}__float").alias(f"{prefix}__float"),
+    ]

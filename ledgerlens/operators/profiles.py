@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.money import drop_parts, exact_parts, finish_mean, finish_sum
+from ledgerlens.functions.money import drop_parts, exact_parts, finish_mean, finish_sum, merge_parts
 from ledgerlens.schemas import GOLD_COLUMNS
 
 
@@ -33,6 +33,40 @@ def risk_profiles(silver: DataFrame) -> DataFrame:
     return drop_parts(out, "vol", "disc").select(*GOLD_COLUMNS)
 
 
+def profile_parts(silver: DataFrame, *by: str) -> DataFrame:
+    """Partial gold measures per sender and ``by`` columns, to be merged later.
+
+    Every gold measure is decomposable (counts, sums, a max and the exact
+    money parts), so gold for a set of accounts can be rebuilt from these
+    parts without rereading their silver rows.
+    """
+    return silver.groupBy(F.col("originator_id").alias("account_id"), *by).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("is_high_risk_tx_type").cast("long").alias("high_risk_tx_count"),
+        F.max("is_system_flagged").alias("has_prior_system_flags"),
+        *exact_parts(F.col("amount"), "vol"),
+        *exact_parts(F.col("orig_balance_discrepancy"), "disc"),
+    )
+
+
+def profiles_from_parts(parts: DataFrame) -> DataFrame:
+    """Gold rows from partial measures (see :func:`profile_parts`)."""
+    agg = parts.groupBy("account_id").agg(
+        F.sum("total_transactions").cast("long").alias("total_transactions"),
+        F.sum("high_risk_tx_count").cast("long").alias("high_risk_tx_count"),
+        F.max("has_prior_system_flags").alias("has_prior_system_flags"),
+        *merge_parts("vol"),
+        *merge_parts("disc"),
+    )
+    out = agg.select(
+        "*",
+        finish_sum("vol").alias("total_volume_moved"),
+        finish_mean("vol").alias("avg_tx_size"),
+        finish_sum("disc").alias("total_discrepancy_amount"),
+    )
+    return drop_parts(out, "vol", "disc").select(*GOLD_COLUMNS)
+
+
 def severity_of(total_discrepancy: Column) -> Column:
     """SEVERE above zero (NaN included), CLEAR at zero, UNKNOWN when NULL."""
     return (
