@@ -79,13 +79,16 @@ def sliding_limit_rule(max_calls: int, window_us: int):
     value; the returned function maps sorted call times to limited flags.
     """
 
-    def limited_flags(times) -> list[bool]:
+    def limited_flags(times, forced=None) -> list[bool]:
         admitted: deque = deque()
         out = []
-        for t in times:
+        for i, t in enumerate(times):
             while admitted and t - admitted[0] >= window_us:
                 admitted.popleft()
-            if len(admitted) >= max_calls:
+            if forced is not None and forced[i]:
+                admitted.append(t)
+                out.append(False)
+            elif len(admitted) >= max_calls:
                 out.append(True)
             else:
                 admitted.append(t)
@@ -99,59 +102,90 @@ def rate_limit(
     calls: DataFrame,
     max_calls: int = MAX_CALLS,
     time_window: int = TIME_WINDOW_SECONDS,
-    exempt: str | None = None,
+    seed_admitted: DataFrame | None = None,
 ) -> DataFrame:
     """Mark each call the per-key sliding-window limit blocks.
 
     A call is limited when ``max_calls`` earlier *admitted* calls of its key
     are less than ``time_window`` seconds old; limited calls use no budget.
-    ``exempt`` names a boolean column of calls that are neither admitted nor
-    limited (refused earlier by the breaker); they get ``limited`` NULL.
+    ``seed_admitted`` (``account_key``, ``called_at``) holds admitted calls
+    decided before these, e.g. by earlier micro-batches of a stream.
     """
     keyed = calls.withColumn("account_key", account_key(F.col("account_id")))
-    if exempt is not None:
-        keyed = keyed.filter(~F.col(exempt))
-    bursts = with_bursts(keyed, "account_key", time_window)
+    rows = keyed.select(
+        "account_key", "called_at", F.col("call_id").alias("_id"), F.lit(False).alias("_seed")
+    )
+    if seed_admitted is not None:
+        rows = rows.unionByName(
+            seed_admitted.select(
+                "account_key",
+                "called_at",
+                F.lit(-(2**63)).cast("long").alias("_id"),
+                F.lit(True).alias("_seed"),
+            )
+        )
+    bursts = with_bursts(rows.withColumnRenamed("_id", "call_id"), "account_key", time_window)
     rule = sliding_limit_rule(max_calls, time_window * _US)
     schema = T.StructType(
         [
             T.StructField("call_id", T.LongType()),
+            T.StructField("_seed", T.BooleanType()),
             T.StructField("limited", T.BooleanType()),
         ]
     )
 
     def per_burst(pdf):
         pdf = pdf.sort_values(["_t", "call_id"], kind="mergesort")
-        return pdf[["call_id"]].assign(limited=rule(pdf["_t"].tolist()))
+        flags = rule(pdf["_t"].tolist(), pdf["_seed"].tolist())
+        return pdf[["call_id", "_seed"]].assign(limited=flags)
 
     decided = (
-        bursts.select("account_key", "burst_no", "call_id", "_t")
+        bursts.select("account_key", "burst_no", "call_id", "_t", "_seed")
         .groupBy("account_key", "burst_no")
         .applyInPandas(per_burst, schema)
+        .filter(~F.col("_seed"))
+        .drop("_seed")
     )
     return keyed.join(decided, "call_id").select("call_id", "account_key", "called_at", "limited")
 
 
-def failure_streaks(
-    calls: DataFrame, max_errors: int = MAX_ERRORS, timeout_seconds: int = TIMEOUT_SECONDS
-) -> DataFrame:
-    """Outage alerts: failed calls whose run of consecutive failures reaches ``max_errors``.
+def streaks(calls: DataFrame, carry: DataFrame | None = None) -> DataFrame:
+    """Every call with ``streak``: consecutive failures of its service ending at it (0 if ok).
 
     The run of a failed call is its rank among the failures since the
     service's last successful call: a running count of successes labels
     the runs, and a running count of failures within a run gives the streak.
+    ``carry`` (``service``, ``streak``) continues runs left open by earlier
+    calls, e.g. earlier micro-batches of a stream.
     """
     c = calls.withColumn("_ok", F.col("ok").cast("int")).withColumn("_fail", 1 - F.col("_ok"))
     runs = running_aggregate(c, ["service"], "called_at", ["call_id"], "_ok", "_run")
-    streaks = running_aggregate(runs, ["service", "_run"], "called_at", ["call_id"], "_fail", "_streak")
-    return streaks.filter(
-        (F.col("_fail") == 1) & (F.col("_streak") >= max_errors)
-    ).select(
-        "service",
-        "call_id",
-        "called_at",
-        F.col("_streak").cast("int").alias("streak"),
-        (F.col("called_at") + F.make_interval(secs=F.lit(timeout_seconds))).alias("open_until"),
+    s = running_aggregate(runs, ["service", "_run"], "called_at", ["call_id"], "_fail", "_streak")
+    if carry is not None:
+        s = s.join(carry.select("service", F.col("streak").alias("_carry")), "service", "left").withColumn(
+            "_streak",
+            F.col("_streak") + F.when(F.col("_run") == 0, F.coalesce("_carry", F.lit(0))).otherwise(0),
+        ).drop("_carry")
+    return s.withColumn("streak", F.col("_streak").cast("int")).drop("_ok", "_run", "_streak")
+
+
+def failure_streaks(
+    calls: DataFrame,
+    max_errors: int = MAX_ERRORS,
+    timeout_seconds: int = TIMEOUT_SECONDS,
+    carry: DataFrame | None = None,
+) -> DataFrame:
+    """Outage alerts: failed calls whose run of consecutive failures reaches ``max_errors``."""
+    return (
+        streaks(calls, carry)
+        .filter((F.col("_fail") == 1) & (F.col("streak") >= max_errors))
+        .select(
+            "service",
+            "call_id",
+            "called_at",
+            "streak",
+            (F.col("called_at") + F.make_interval(secs=F.lit(timeout_seconds))).alias("open_until"),
+        )
     )
 
 

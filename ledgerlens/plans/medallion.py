@@ -83,23 +83,45 @@ class IncrementalLedger:
         """Merge one file's lines; returns False when the file was applied before."""
         if file_name in self._applied:
             return False
+        self.apply_rows(
+            cleaning.clean_rows(landing.parse_bronze(lines), self.as_of).select(*SILVER_COLUMNS)
+        )
+        self.spark.createDataFrame([(file_name,)], "file_name string").write.mode("append").parquet(
+            self._path("applied")
+        )
+        self._applied.add(file_name)
+        return True
+
+    def apply_rows(self, cleaned: DataFrame) -> list:
+        """Merge cleaned (filtered, enriched) rows into silver and gold; returns the touched days.
+
+        Merging the same rows again changes nothing, so a replayed batch is harmless.
+        """
         spark = self.spark
-        rows = cleaning.dedup_transactions(
-            cleaning.clean_rows(landing.parse_bronze(lines), self.as_of)
-        ).select(*SILVER_COLUMNS).withColumn("step_day", step_day(F.col("step")))
+        rows = cleaning.dedup_transactions(cleaned).withColumn("step_day", step_day(F.col("step")))
         staged = self._path(f"staging/{uuid.uuid4().hex}")
         rows.write.parquet(staged)
         rows = spark.read.parquet(staged)
         days = [r.step_day for r in rows.select("step_day").distinct().collect()]
         if days:
             self._merge_days(rows, days)
-        accounts = rows.select(F.col("originator_id").alias("account_id")).distinct()
-        self._refresh_gold(accounts)
-        spark.createDataFrame([(file_name,)], "file_name string").write.mode("append").parquet(
-            self._path("applied")
-        )
-        self._applied.add(file_name)
-        return True
+            accounts = rows.select(F.col("originator_id").alias("account_id")).distinct()
+            self._refresh_gold(accounts)
+        return days
+
+    def silver(self) -> DataFrame | None:
+        """Current silver rows (without the partition column)."""
+        if not self._present["silver"]:
+            return None
+        return self.spark.read.parquet(self._path("silver")).select(*SILVER_COLUMNS)
+
+    def silver_days(self, days: list) -> DataFrame:
+        """Silver rows of the given ledger days (partition-pruned)."""
+        day_col = F.col("step_day")
+        cond = day_col.isin([d for d in days if d is not None])
+        if None in days:
+            cond = cond | day_col.isNull()
+        return self.spark.read.parquet(self._path("silver")).filter(cond)
 
     def _merge_days(self, rows: DataFrame, days: list) -> None:
         spark = self.spark

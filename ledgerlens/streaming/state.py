@@ -1,0 +1,67 @@
+"""Versioned state for ``foreachBatch`` streams.
+
+State is a set of named tables.  Batch ``n`` reads the version its
+predecessor committed and writes a fresh version; a small marker records
+``(batch_id, current, previous)``.  When batch ``n`` runs again (the engine
+replays the last uncommitted batch after a restart) and the marker already
+names ``n``, the batch starts again from ``previous``.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class BatchState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self):
+        try:
+            rows = self.spark.read.json(f"{self.root}/marker").collect()
+        except Exception:
+            return None
+        return rows[0] if rows else None
+
+    def base(self, batch_id: int) -> str | None:
+        """Folder of the state this batch starts from (None before the first batch)."""
+        m = self._marker()
+        if m is None:
+            return None
+        if m.batch_id == batch_id:
+            return m.previous
+        return m.current
+
+    def read(self, base: str | None, name: str, schema: str) -> DataFrame:
+        """A state table of ``base``, or an empty one with ``schema``."""
+        if base is None:
+            return self.spark.createDataFrame([], schema)
+        try:
+            return self.spark.read.schema(schema).parquet(f"{base}/{name}")
+        except Exception:
+            return self.spark.createDataFrame([], schema)
+
+    def new_version(self) -> str:
+        return f"{self.root}/v/{uuid.uuid4().hex}"
+
+    def commit(self, batch_id: int, base: str | None, version: str) -> None:
+        """Make ``version`` current for ``batch_id``."""
+        row = [(batch_id, version, base)]
+        (
+            self.spark.createDataFrame(row, "batch_id long, current string, previous string")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .json(f"{self.root}/marker")
+        )
+
+    def current(self) -> str | None:
+        m = self._marker()
+        return None if m is None else m.current
+
+
+def batch_output(root: str, name: str, batch_id: int) -> str:
+    """Folder of one batch's output rows; rewriting it on replay keeps outputs exactly-once."""
+    return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
