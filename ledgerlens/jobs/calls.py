@@ -51,3 +51,13 @@ def approx_heavy_callers(spark: SparkSession, data_dir: str, share: float = 0.01
     """Account keys taking at least ``share`` of all calls."""
     keyed = unique_calls(spark, data_dir).select(ops.account_key(F.col("account_id")).alias("k"))
     return approx.heavy_keys(keyed, "k", share, out_key="account_key")
+
+
+def guarded_lookup_calls(spark: SparkSession, data_dir: str, namespace: str = "ledger_audit") -> DataFrame:
+    """Final status of every call through breaker, rate limiter and lookups, written as an audit log."""
+    from ledgerlens.jobs.ledger import gold
+    from ledgerlens.operators.guarded import guarded_lookup_calls as guarded
+    from ledgerlens.sources.tables import write_and_read
+
+    log = guarded(read_table(spark, data_dir, "lookup_calls"), gold(spark, data_dir))
+    return write_and_read(log, namespace, "lookup_call_audit")

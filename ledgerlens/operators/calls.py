@@ -189,20 +189,24 @@ def failure_streaks(
     )
 
 
+# What an admitted call does to the breaker: clear the errors, add one, or nothing.
+RESET, FAIL, NOOP = 0, 1, 2
+
+
 def breaker_segments(calls: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -> DataFrame:
     """Label each service's calls with a segment that starts in a known breaker state.
 
-    A successful call with no failed call of its service in the preceding
-    ``timeout_seconds`` can never be refused and always leaves zero errors,
-    so a new segment starts at it.
+    ``calls`` carries ``_kind`` (RESET, FAIL or NOOP).  A RESET call with no
+    FAIL call of its service in the preceding ``timeout_seconds`` can never
+    be refused and always leaves zero errors, so a new segment starts at it.
     """
     c = calls.withColumn("_t", _micros("called_at")).withColumn(
-        "_fail_t", F.when(~F.col("ok"), F.col("_t"))
+        "_fail_t", F.when(F.col("_kind") == FAIL, F.col("_t"))
     )
     c = running_aggregate(
         c, ["service"], "called_at", ["call_id"], "_fail_t", "_last_fail", how="max", inclusive=False
     )
-    reset = F.col("ok") & (
+    reset = (F.col("_kind") == RESET) & (
         F.col("_last_fail").isNull() | (F.col("_t") - F.col("_last_fail") >= timeout_seconds * _US)
     )
     c = c.withColumn("_reset", F.when(reset, 1).otherwise(0))
@@ -214,28 +218,29 @@ def breaker_segments(calls: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -
 def breaker_rule(max_errors: int, timeout_us: int):
     """The sequential breaker for one segment that starts closed, as a closure.
 
-    The returned function maps sorted (time, ok) pairs to (refused,
-    errors_after) lists.  A refused call changes nothing; a call while the
-    breaker is open past its timeout is a trial that starts from
+    The returned function maps sorted (time, kind) pairs to (refused,
+    errors_after) lists.  A refused or NOOP call changes nothing; a call
+    while the breaker is open past its timeout is a trial that starts from
     ``max_errors - 1`` errors.
     """
 
-    def replay(ts, oks):
+    def replay(ts, kinds):
         e = 0
         open_until = None
         refused, after = [], []
-        for t, ok in zip(ts, oks):
+        for t, kind in zip(ts, kinds):
             if e >= max_errors and open_until is not None and t < open_until:
                 refused.append(True)
             else:
-                if e >= max_errors:
-                    e = max_errors - 1
-                if ok:
-                    e = 0
-                else:
-                    e += 1
-                    if e == max_errors:
-                        open_until = t + timeout_us
+                if kind != 2:
+                    if e >= max_errors:
+                        e = max_errors - 1
+                    if kind == 0:
+                        e = 0
+                    else:
+                        e += 1
+                        if e == max_errors:
+                            open_until = t + timeout_us
                 refused.append(False)
             after.append(e)
         return refused, after
@@ -243,10 +248,10 @@ def breaker_rule(max_errors: int, timeout_us: int):
     return replay
 
 
-def circuit_breaker_replay(
+def replay_breaker(
     calls: DataFrame, max_errors: int = MAX_ERRORS, timeout_seconds: int = TIMEOUT_SECONDS
 ) -> DataFrame:
-    """Replay each service's breaker and mark the calls it would have refused."""
+    """``call_id``, ``refused``, ``errors_after`` for calls carrying ``_kind``."""
     seg = breaker_segments(calls, timeout_seconds)
     rule = breaker_rule(max_errors, timeout_seconds * _US)
     schema = T.StructType(
@@ -259,14 +264,22 @@ def circuit_breaker_replay(
 
     def per_segment(pdf):
         pdf = pdf.sort_values(["_t", "call_id"], kind="mergesort")
-        refused, after = rule(pdf["_t"].tolist(), pdf["ok"].tolist())
+        refused, after = rule(pdf["_t"].tolist(), pdf["_kind"].tolist())
         return pdf[["call_id"]].assign(refused=refused, errors_after=after)
 
-    decided = (
-        seg.select("service", "segment", "call_id", "_t", "ok")
+    return (
+        seg.select("service", "segment", "call_id", "_t", "_kind")
         .groupBy("service", "segment")
         .applyInPandas(per_segment, schema)
     )
+
+
+def circuit_breaker_replay(
+    calls: DataFrame, max_errors: int = MAX_ERRORS, timeout_seconds: int = TIMEOUT_SECONDS
+) -> DataFrame:
+    """Replay each service's breaker and mark the calls it would have refused."""
+    kinds = calls.withColumn("_kind", F.when(F.col("ok"), F.lit(RESET)).otherwise(F.lit(FAIL)))
+    decided = replay_breaker(kinds, max_errors, timeout_seconds)
     return calls.join(decided, "call_id").select(
         "service", "call_id", "called_at", "refused", "errors_after"
     )
