@@ -78,23 +78,24 @@ def enrich(df: DataFrame, as_of=None) -> DataFrame:
 
 # Which of several rows sharing the dedup key survives: a raised system flag
 # and a fraud label are never dropped, then the lowest balances win.
-SURVIVOR_ORDER = [
-    F.col("is_system_flagged").desc_nulls_last(),
-    F.col("is_actual_fraud").desc_nulls_last(),
-    F.col("old_balance_orig").asc_nulls_last(),
-    F.col("new_balance_orig").asc_nulls_last(),
-    F.col("old_balance_dest").asc_nulls_last(),
-    F.col("new_balance_dest").asc_nulls_last(),
-]
+def survivor_order() -> list[Column]:
+    return [
+        F.col("is_system_flagged").desc_nulls_last(),
+        F.col("is_actual_fraud").desc_nulls_last(),
+        F.col("old_balance_orig").asc_nulls_last(),
+        F.col("new_balance_orig").asc_nulls_last(),
+        F.col("old_balance_dest").asc_nulls_last(),
+        F.col("new_balance_dest").asc_nulls_last(),
+    ]
 
 
 def dedup_transactions(df: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
-    """One row per dedup key (NULLs and NaNs equal), the survivor by ``SURVIVOR_ORDER``.
+    """One row per dedup key (NULLs and NaNs equal), the survivor by ``survivor_order``.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated rows are cut map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(*SURVIVOR_ORDER)
+    w = Window.partitionBy(*keys).orderBy(*survivor_order())
     return (
         df.withColumn("_survivor", F.row_number().over(w))
         .filter(F.col("_survivor") == 1)

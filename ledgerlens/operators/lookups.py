@@ -15,12 +15,13 @@ from ledgerlens.functions.limits import MAX_LIMIT, clamp_limit
 from ledgerlens.schemas import GOLD_COLUMNS, RECENT_COLUMNS
 
 # Latest first; with the account these columns form the dedup key, so the order is total.
-RECENT_ORDER = [
-    F.col("step").desc_nulls_last(),
-    F.col("amount").desc_nulls_last(),
-    F.col("beneficiary_id").asc_nulls_last(),
-    F.col("tx_type").asc_nulls_last(),
-]
+def recent_order() -> list[Column]:
+    return [
+        F.col("step").desc_nulls_last(),
+        F.col("amount").desc_nulls_last(),
+        F.col("beneficiary_id").asc_nulls_last(),
+        F.col("tx_type").asc_nulls_last(),
+    ]
 
 PROFILE_TOOL = "risk_profile"
 RECENT_TOOL = "recent_transactions"
@@ -50,11 +51,11 @@ def recent_transactions(silver: DataFrame, account_id, limit=10) -> DataFrame:
     n = clamp_limit_value(limit)
     top = (
         silver.filter(F.col("originator_id") == F.lit(account_id))
-        .orderBy(*RECENT_ORDER)
+        .orderBy(*recent_order())
         .limit(n)
     )
     return top.select(
-        F.row_number().over(Window.orderBy(*RECENT_ORDER)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*recent_order())).cast("int").alias("rank"),
         *RECENT_COLUMNS,
     )
 
@@ -74,7 +75,7 @@ def ranked_recent(silver: DataFrame, accounts: DataFrame | None = None, cap: int
     if accounts is not None:
         asked = accounts.select(F.col("account_id").alias("originator_id")).distinct()
         rows = rows.join(asked, "originator_id", "left_semi")
-    w = Window.partitionBy("originator_id").orderBy(*RECENT_ORDER)
+    w = Window.partitionBy("originator_id").orderBy(*recent_order())
     return (
         rows.select("originator_id", *RECENT_COLUMNS)
         .withColumn("rank", F.row_number().over(w))

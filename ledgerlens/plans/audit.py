@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as tx
 from ledgerlens.operators import conversations as conv
-from ledgerlens.operators.lookups import RECENT_ORDER, ranked_recent
+from ledgerlens.operators.lookups import ranked_recent
 from ledgerlens.operators.profiles import severity_of, summary_text
 from ledgerlens.schemas import GOLD_COLUMNS, RECENT_COLUMNS
 
@@ -28,8 +28,6 @@ EVIDENCE_ROWS = 10
 
 AUDIT_COLUMNS = ["conv_id", "status", "account_masked", "severity", "report", "evidence"]
 
-_ = RECENT_ORDER  # evidence follows the recent-transactions order
-
 
 def evidence(silver: DataFrame, accounts: DataFrame, n: int = EVIDENCE_ROWS) -> DataFrame:
     """Per requested account: its latest ``n`` rows as a JSON array, beneficiaries masked."""
