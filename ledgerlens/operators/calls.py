@@ -9,7 +9,7 @@ step runs:
 * the breaker's state is known (no errors) right after a successful call
   with no failure in the preceding timeout, so a service's log is cut there.
 
-Only the pieces are replayed in order, with ``applyInPandas`` per piece.
+Only the pieces are replayed in order, streamed through ``mapInPandas``.
 """
 
 from __future__ import annotations
@@ -60,6 +60,58 @@ def with_bursts(calls: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     ).drop("_prev_t", "_new_burst")
 
 
+def replay_pieces(
+    rows: DataFrame,
+    key: str,
+    piece: str,
+    columns: list[str],
+    step,
+    schema: T.StructType,
+    pieces_per_group: int = 256,
+) -> DataFrame:
+    """Run a sequential rule over independent pieces of each key's rows.
+
+    ``piece`` numbers consecutive pieces within a key; the rule restarts at
+    every piece.  Rows are hash-partitioned by (key, block of pieces) so a
+    hot key spreads over many tasks, sorted within partitions, and streamed
+    through ``step`` batch by batch with ``mapInPandas`` (no per-group call).
+
+    ``step(frame, starts)`` gets rows in order (columns ``columns``) and a
+    list marking the first row of each piece, and returns the output frame.
+    """
+    block = F.floor(F.col(piece) / F.lit(pieces_per_group))
+    ordered = (
+        rows.select(key, piece, *columns)
+        .repartition(key, block)
+        .sortWithinPartitions(key, piece, "_t", "call_id")
+    )
+
+    def run(batches):
+        import pandas as pd
+
+        carry = None
+        for pdf in batches:
+            if carry is not None and not carry.empty:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            k = pdf[key].to_numpy()
+            p = pdf[piece].to_numpy()
+            starts = [True] + [(k[i] != k[i - 1]) or (p[i] != p[i - 1]) for i in range(1, len(pdf))]
+            # The last piece may continue in the next batch; hold it back.
+            cut = max(i for i, st in enumerate(starts) if st)
+            carry = pdf.iloc[cut:].reset_index(drop=True)
+            if cut > 0:
+                yield step(pdf.iloc[:cut], starts[:cut])
+        if carry is not None and not carry.empty:
+            k = carry[key].to_numpy()
+            p = carry[piece].to_numpy()
+            starts = [True] + [(k[i] != k[i - 1]) or (p[i] != p[i - 1]) for i in range(1, len(carry))]
+            yield step(carry, starts)
+
+    return ordered.mapInPandas(run, schema)
+
+
 def call_bursts(calls: DataFrame, gap_seconds: int = TIME_WINDOW_SECONDS) -> DataFrame:
     """One row per burst of an account key's calls, with its span, calls and services."""
     keyed = unique_calls(calls).withColumn("account_key", account_key(F.col("account_id")))
@@ -79,10 +131,12 @@ def sliding_limit_rule(max_calls: int, window_us: int):
     value; the returned function maps sorted call times to limited flags.
     """
 
-    def limited_flags(times, forced=None) -> list[bool]:
+    def limited_flags(times, forced=None, starts=None) -> list[bool]:
         admitted: deque = deque()
         out = []
         for i, t in enumerate(times):
+            if starts is not None and starts[i]:
+                admitted.clear()
             while admitted and t - admitted[0] >= window_us:
                 admitted.popleft()
             if forced is not None and forced[i]:
@@ -134,15 +188,12 @@ def rate_limit(
         ]
     )
 
-    def per_burst(pdf):
-        pdf = pdf.sort_values(["_t", "call_id"], kind="mergesort")
-        flags = rule(pdf["_t"].tolist(), pdf["_seed"].tolist())
+    def per_burst(pdf, starts):
+        flags = rule(pdf["_t"].tolist(), pdf["_seed"].tolist(), starts)
         return pdf[["call_id", "_seed"]].assign(limited=flags)
 
     decided = (
-        bursts.select("account_key", "burst_no", "call_id", "_t", "_seed")
-        .groupBy("account_key", "burst_no")
-        .applyInPandas(per_burst, schema)
+        replay_pieces(bursts, "account_key", "burst_no", ["call_id", "_t", "_seed"], per_burst, schema)
         .filter(~F.col("_seed"))
         .drop("_seed")
     )
@@ -224,11 +275,13 @@ def breaker_rule(max_errors: int, timeout_us: int):
     ``max_errors - 1`` errors.
     """
 
-    def replay(ts, kinds):
+    def replay(ts, kinds, starts=None):
         e = 0
         open_until = None
         refused, after = [], []
-        for t, kind in zip(ts, kinds):
+        for i, (t, kind) in enumerate(zip(ts, kinds)):
+            if starts is not None and starts[i]:
+                e, open_until = 0, None
             if e >= max_errors and open_until is not None and t < open_until:
                 refused.append(True)
             else:
@@ -262,16 +315,11 @@ def replay_breaker(
         ]
     )
 
-    def per_segment(pdf):
-        pdf = pdf.sort_values(["_t", "call_id"], kind="mergesort")
-        refused, after = rule(pdf["_t"].tolist(), pdf["_kind"].tolist())
+    def per_segment(pdf, starts):
+        refused, after = rule(pdf["_t"].tolist(), pdf["_kind"].tolist(), starts)
         return pdf[["call_id"]].assign(refused=refused, errors_after=after)
 
-    return (
-        seg.select("service", "segment", "call_id", "_t", "_kind")
-        .groupBy("service", "segment")
-        .applyInPandas(per_segment, schema)
-    )
+    return replay_pieces(seg, "service", "segment", ["call_id", "_t", "_kind"], per_segment, schema)
 
 
 def circuit_breaker_replay(
