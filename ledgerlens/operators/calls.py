@@ -37,8 +37,8 @@ def account_key(account_id: Column) -> Column:
 
 
 def unique_calls(calls: DataFrame) -> DataFrame:
-    """One row per call_id (logged copies are identical)."""
-    return calls.dropDuplicates(["call_id"])
+    """One row per call_id: logged copies are identical rows, so a hash distinct removes them."""
+    return calls.distinct()
 
 
 def _micros(c: str) -> Column:
@@ -340,9 +340,10 @@ def outage_windows(alerts: DataFrame, failed: DataFrame) -> DataFrame:
     window that starts last at or before them (an as-of lookup done as a
     running max over the union of window starts and calls), then counted.
     """
+    # Alerts and windows are small and used several times: checkpoint them once.
     a = alerts.select("service", "call_id", "called_at", "open_until").withColumn(
         "_end", _micros("open_until")
-    )
+    ).checkpoint(eager=True)
     a = running_aggregate(a, ["service"], "called_at", ["call_id"], "_end", "_reach", how="max", inclusive=False)
     a = a.withColumn(
         "_new",
@@ -353,7 +354,7 @@ def outage_windows(alerts: DataFrame, failed: DataFrame) -> DataFrame:
         F.min("called_at").alias("window_start"),
         F.max("open_until").alias("window_end"),
         F.count(F.lit(1)).alias("n_alerts"),
-    )
+    ).checkpoint(eager=True)
     # Window starts and failed calls in one time line; a start sorts before a call at the same time.
     starts = windows.select(
         "service",

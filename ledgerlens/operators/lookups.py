@@ -61,8 +61,8 @@ def recent_transactions(silver: DataFrame, account_id, limit=10) -> DataFrame:
 
 
 def unique_calls(calls: DataFrame) -> DataFrame:
-    """One row per call_id (logged copies are identical)."""
-    return calls.dropDuplicates(["call_id"])
+    """One row per call_id: logged copies are identical rows, so a hash distinct removes them."""
+    return calls.distinct()
 
 
 def ranked_recent(silver: DataFrame, accounts: DataFrame | None = None, cap: int = MAX_LIMIT) -> DataFrame:

@@ -42,7 +42,8 @@ def previous_value(
     base = df.withColumn(b, _bucket(ts, bucket_seconds))
     inner = Window.partitionBy(*keys, b).orderBy(*_order(ts, tiebreak))
     rows = base.withColumn("_scan_in", F.lag(value).over(inner))
-    last = base.groupBy(*keys, b).agg(
+    # Summaries come from the windowed rows, so both branches share one shuffle of the input.
+    last = rows.groupBy(*keys, b).agg(
         F.max_by(F.col(value), F.struct(*_order(ts, tiebreak))).alias("_scan_last")
     )
     outer = Window.partitionBy(*keys).orderBy(b)
@@ -81,7 +82,8 @@ def running_aggregate(
         .rowsBetween(Window.unboundedPreceding, end)
     )
     rows = base.withColumn("_scan_in", agg(value).over(inner))
-    totals = base.groupBy(*keys, b).agg(agg(value).alias("_scan_total"))
+    # Summaries come from the windowed rows, so both branches share one shuffle of the input.
+    totals = rows.groupBy(*keys, b).agg(agg(value).alias("_scan_total"))
     outer = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, b, agg("_scan_total").over(outer).alias("_scan_carry"))
     if how == "sum":
