@@ -416,3 +416,37 @@ def service_health_hourly(calls: DataFrame) -> DataFrame:
         F.col("p95_ms").cast("int").alias("p95_ms"),
         F.col("max_ms").cast("int").alias("max_ms"),
     )
+
+
+# Reference SQL (DuckDB) for outage alerts: plain per-service windows, fine for a check.
+FAILURE_STREAKS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM lookup_calls),
+r AS (SELECT *, sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER (PARTITION BY service ORDER BY called_at, call_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM c),
+s AS (SELECT *, sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER (PARTITION BY service, run ORDER BY called_at, call_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS streak FROM r)
+SELECT service, call_id, called_at, CAST(streak AS INTEGER) AS streak, called_at + INTERVAL 60 SECOND AS open_until
+FROM s WHERE NOT ok AND streak >= 2
+"""
+
+# Reference SQL for bursts of each account key's calls.
+CALL_BURSTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM lookup_calls),
+k AS (SELECT *, CASE WHEN account_id IS NULL OR account_id = '' THEN 'unknown' ELSE account_id END AS account_key FROM c),
+p AS (SELECT *, lag(called_at) OVER (PARTITION BY account_key ORDER BY called_at, call_id) AS prev FROM k),
+b AS (SELECT *, sum(CASE WHEN prev IS NULL OR called_at - prev >= INTERVAL 30 SECOND THEN 1 ELSE 0 END)
+             OVER (PARTITION BY account_key ORDER BY called_at, call_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst FROM p)
+SELECT account_key, min(called_at) AS burst_start, max(called_at) AS burst_end, count(*) AS n_calls,
+       count(DISTINCT service) AS n_services
+FROM b GROUP BY account_key, burst
+"""
+
+# Reference SQL for hourly backend health with nearest-rank percentiles.
+SERVICE_HEALTH_SQL = """
+WITH c AS (SELECT DISTINCT * FROM lookup_calls)
+SELECT service, to_timestamp(floor(epoch(called_at) / 3600) * 3600) AS hour, count(*) AS n_calls,
+       count(*) FILTER (WHERE NOT ok) AS n_failed, count(*) FILTER (WHERE NOT ok) / count(*) AS failure_share,
+       CAST(quantile_disc(latency_ms, 0.5) AS INTEGER) AS p50_ms,
+       CAST(quantile_disc(latency_ms, 0.95) AS INTEGER) AS p95_ms, max(latency_ms) AS max_ms
+FROM c GROUP BY 1, 2
+"""

@@ -158,3 +158,62 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
             (F.col("_has0") & F.col("_has1")).alias("flag_conflict"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the cleaned, deduplicated
+# silver rows without the ingest stamp; the stamped form adds ``ingested_at``.
+SILVER_ROWS_SQL = """
+WITH n AS (
+  SELECT step, trim(upper(type), ' ') AS tx_type, amount,
+         trim(nameOrig, ' ') AS originator_id, oldbalanceOrg AS old_balance_orig,
+         newbalanceOrig AS new_balance_orig, trim(nameDest, ' ') AS beneficiary_id,
+         oldbalanceDest AS old_balance_dest, newbalanceDest AS new_balance_dest,
+         isFraud AS is_actual_fraud, isFlaggedFraud AS is_system_flagged
+  FROM ledger_raw
+), f AS (
+  SELECT *, abs((old_balance_orig - amount) - new_balance_orig) AS orig_balance_discrepancy,
+         CASE WHEN tx_type IN ('TRANSFER', 'CASH_OUT') THEN 1 ELSE 0 END AS is_high_risk_tx_type
+  FROM n
+  WHERE amount >= 0 AND originator_id <> '' AND beneficiary_id <> ''
+), r AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY step, originator_id, beneficiary_id, amount, tx_type
+           ORDER BY is_system_flagged DESC NULLS LAST, is_actual_fraud DESC NULLS LAST,
+                    old_balance_orig ASC NULLS LAST, new_balance_orig ASC NULLS LAST,
+                    old_balance_dest ASC NULLS LAST, new_balance_dest ASC NULLS LAST) AS rn
+  FROM f
+)
+SELECT step, tx_type, amount, originator_id, old_balance_orig, new_balance_orig, beneficiary_id,
+       old_balance_dest, new_balance_dest, is_actual_fraud, is_system_flagged,
+       orig_balance_discrepancy, is_high_risk_tx_type
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL for the integrity quarantine: failing bronze rows and their first broken rule.
+INTEGRITY_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN amount IS NULL THEN 'amount_null'
+                 WHEN amount < 0 THEN 'amount_negative'
+                 WHEN trim(nameOrig, ' ') IS NULL OR trim(nameOrig, ' ') = '' THEN 'originator_missing'
+                 WHEN trim(nameDest, ' ') IS NULL OR trim(nameDest, ' ') = '' THEN 'beneficiary_missing'
+            END AS reason
+  FROM ledger_raw) AS t
+WHERE reason IS NOT NULL
+"""
+
+# Reference SQL for dedup-key groups holding more than one filtered row.
+DUPLICATE_GROUPS_SQL = """
+WITH n AS (
+  SELECT step, trim(upper(type), ' ') AS tx_type, amount,
+         trim(nameOrig, ' ') AS originator_id, oldbalanceOrg AS o1, newbalanceOrig AS o2,
+         trim(nameDest, ' ') AS beneficiary_id, oldbalanceDest AS d1, newbalanceDest AS d2,
+         isFraud AS fr, isFlaggedFraud AS fl
+  FROM ledger_raw
+), f AS (SELECT * FROM n WHERE amount >= 0 AND originator_id <> '' AND beneficiary_id <> '')
+SELECT step, originator_id, beneficiary_id, amount, tx_type, count(*) AS n_rows,
+       count(DISTINCT (step, tx_type, amount, originator_id, o1, o2, beneficiary_id, d1, d2, fr, fl)) AS n_variants,
+       coalesce(bool_or(fl = 0), false) AND coalesce(bool_or(fl = 1), false) AS flag_conflict
+FROM f
+GROUP BY step, originator_id, beneficiary_id, amount, tx_type
+HAVING count(*) > 1
+"""

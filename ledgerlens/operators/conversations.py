@@ -231,3 +231,17 @@ def audit_trail(messages: DataFrame, rules: list[Rule], calls: DataFrame) -> Dat
             F.coalesce("n_calls", F.lit(0).cast("long")).alias("n_calls"),
         )
     )
+
+
+# Reference SQL (DuckDB) for each conversation's last message and last user message.
+LATEST_TURN_SQL = """
+WITH l AS (SELECT conv_id, arg_max(struct_pack(msg_id := msg_id, turn := turn, role := role, text := text),
+                                   struct_pack(t := turn, s := sent_at, m := msg_id)) AS m
+           FROM chat_messages GROUP BY conv_id),
+u AS (SELECT conv_id, arg_max(struct_pack(msg_id := msg_id, turn := turn, text := text),
+                              struct_pack(t := turn, s := sent_at, m := msg_id)) AS m
+      FROM chat_messages WHERE role = 'user' GROUP BY conv_id)
+SELECT l.conv_id, l.m.msg_id AS last_msg_id, l.m.turn AS last_turn, l.m.role AS last_role, l.m.text AS last_text,
+       u.m.msg_id AS user_msg_id, u.m.turn AS user_turn, u.m.text AS user_text
+FROM l LEFT JOIN u USING (conv_id)
+"""

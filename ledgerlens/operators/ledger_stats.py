@@ -161,3 +161,73 @@ def account_velocity(silver: DataFrame, span: int = 24) -> DataFrame:
         (-F.col("b.neg_step")).cast("int").alias("window_start"),
         "n_active_steps",
     )
+
+
+_VOL = (
+    "CASE WHEN bool_or(amount IS NOT NULL AND try_cast(amount AS DECIMAL(38,6)) IS NULL) "
+    "THEN round(sum(amount), 2) ELSE CAST(round(sum(try_cast(amount AS DECIMAL(38,6))), 2) AS DOUBLE) END"
+)
+_DISC = _VOL.replace("amount", "orig_balance_discrepancy")
+
+# Reference SQL (DuckDB) for per-step totals over silver.
+HOURLY_TOTALS_SQL = f"""
+WITH silver AS ({{silver}})
+SELECT step, count(*) AS n_tx, {_VOL} AS volume,
+       CAST(sum(is_high_risk_tx_type) AS BIGINT) AS n_high_risk,
+       {_DISC} AS discrepancy_total, count(DISTINCT originator_id) AS n_senders
+FROM silver WHERE step IS NOT NULL GROUP BY step
+"""
+
+# Reference SQL for sender-to-beneficiary edges.
+COUNTERPARTY_EDGES_SQL = f"""
+WITH silver AS ({{silver}})
+SELECT originator_id, beneficiary_id, count(*) AS n_tx,
+       CAST(sum(is_high_risk_tx_type) AS BIGINT) AS n_high_risk, {_VOL} AS volume,
+       min(step) AS first_step, max(step) AS last_step
+FROM silver GROUP BY originator_id, beneficiary_id
+"""
+
+# Reference SQL for receiving-side profiles.
+BENEFICIARY_PROFILES_SQL = f"""
+WITH silver AS ({{silver}}), senders AS (SELECT DISTINCT originator_id FROM silver)
+SELECT beneficiary_id, count(*) AS n_received, count(DISTINCT originator_id) AS n_senders,
+       {_VOL} AS volume_received, CAST(sum(is_high_risk_tx_type) AS BIGINT) AS n_high_risk,
+       beneficiary_id IN (SELECT originator_id FROM senders) AS is_also_sender
+FROM silver GROUP BY beneficiary_id
+"""
+
+# Reference SQL for flag-against-label counts per type.
+FLAG_CONFUSION_SQL = """
+WITH silver AS ({silver})
+SELECT tx_type, count(*) AS n_tx,
+  count(*) FILTER (WHERE is_system_flagged <> 0 AND is_actual_fraud <> 0) AS both_1,
+  count(*) FILTER (WHERE is_system_flagged <> 0 AND is_actual_fraud = 0) AS flag_only,
+  count(*) FILTER (WHERE is_system_flagged = 0 AND is_actual_fraud <> 0) AS fraud_only,
+  count(*) FILTER (WHERE is_system_flagged = 0 AND is_actual_fraud = 0) AS neither,
+  count(*) FILTER (WHERE is_system_flagged IS NULL OR is_actual_fraud IS NULL) AS n_unknown
+FROM silver GROUP BY tx_type
+"""
+
+# Reference SQL for the 24-step velocity per sender.
+ACCOUNT_VELOCITY_SQL = """
+WITH silver AS ({silver}),
+s AS (SELECT originator_id AS account_id, step, count(*) AS c FROM silver WHERE step IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT a.account_id, a.step, sum(b.c) AS n FROM s a JOIN s b
+        ON a.account_id = b.account_id AND b.step BETWEEN a.step AND a.step + 23 GROUP BY 1, 2)
+SELECT account_id, CAST(max(n) AS BIGINT) AS max_tx_24,
+       CAST(arg_min(step, struct_pack(neg := -n, s := step)) AS INTEGER) AS window_start,
+       count(*) AS n_active_steps
+FROM w GROUP BY account_id
+"""
+
+
+def reference_sql(name: str) -> str:
+    from ledgerlens.operators.cleaning import SILVER_ROWS_SQL
+
+    return {
+        "hourly_ledger_totals": HOURLY_TOTALS_SQL,
+        "counterparty_edges": COUNTERPARTY_EDGES_SQL,
+        "beneficiary_profiles": BENEFICIARY_PROFILES_SQL,
+        "flag_confusion": FLAG_CONFUSION_SQL,
+        "account_velocity": ACCOUNT_VELOCITY_SQL,
+    }[name].format(silver=SILVER_ROWS_SQL)

@@ -220,3 +220,71 @@ def hot_lookup_accounts(calls: DataFrame, k: int = 20) -> DataFrame:
         "n_profile",
         "n_recent",
     )
+
+
+# Reference SQL (DuckDB) for the effective limit of every recent-transactions call.
+CLAMP_LIMIT_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM lookup_calls WHERE tool = 'recent_transactions'),
+d AS (SELECT call_id, row_limit, regexp_matches(row_limit, '^\s*[+-]?[0-9]+\s*$') AS ok,
+             ltrim(regexp_extract(row_limit, '[0-9]+'), '0') AS digits FROM c)
+SELECT call_id, row_limit,
+       CAST(CASE WHEN row_limit IS NULL THEN 10
+                 WHEN NOT ok THEN NULL
+                 WHEN length(digits) > 2 THEN 50
+                 ELSE least(coalesce(try_cast(nullif(digits, '') AS INTEGER), 0), 50) END AS INTEGER) AS effective_limit,
+       row_limit IS NULL OR ok AS valid
+FROM d
+"""
+
+# Reference SQL for risk-profile calls answered from gold.
+PROFILE_LOOKUP_BATCH_SQL = """
+WITH gold AS ({gold}), c AS (SELECT DISTINCT * FROM lookup_calls WHERE tool = 'risk_profile')
+SELECT c.call_id, c.account_id, CASE WHEN g.account_id IS NULL THEN 'NOT_FOUND' ELSE 'OK' END AS status,
+       g.total_transactions, g.total_volume_moved, g.avg_tx_size, g.high_risk_tx_count,
+       g.total_discrepancy_amount, g.has_prior_system_flags
+FROM c LEFT JOIN gold g ON c.account_id = g.account_id
+"""
+
+# Reference SQL for every call's status before rate limits and breakers.
+LOOKUP_STATUS_SQL = """
+WITH gold AS ({gold}), lim AS ({clamp}),
+c AS (SELECT DISTINCT * FROM lookup_calls),
+j AS (SELECT c.call_id, c.tool, c.account_id, lim.effective_limit, lim.valid, g.total_transactions AS n
+      FROM c LEFT JOIN lim USING (call_id) LEFT JOIN gold g ON c.account_id = g.account_id),
+k AS (SELECT *, CAST(CASE WHEN tool = 'recent_transactions' AND NOT valid THEN 0
+                          WHEN tool = 'recent_transactions' THEN least(effective_limit, coalesce(n, 0))
+                          WHEN n IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS n_rows FROM j)
+SELECT call_id, tool, account_id,
+       CASE WHEN tool = 'recent_transactions' AND NOT valid THEN 'INVALID_INPUT'
+            WHEN n_rows > 0 THEN 'OK' ELSE 'NOT_FOUND' END AS status,
+       CASE WHEN tool = 'recent_transactions' AND NOT valid THEN 'Invalid limit parameter provided. Must be an integer.'
+            WHEN n_rows > 0 THEN NULL
+            WHEN tool = 'recent_transactions' THEN 'No recent transactions found for account ' || coalesce(account_id, 'None') || '.'
+            ELSE 'No risk profile found for account ' || coalesce(account_id, 'None') || '.' END AS message,
+       n_rows
+FROM k
+"""
+
+# Reference SQL for the 20 most looked-up account arguments.
+HOT_LOOKUP_ACCOUNTS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM lookup_calls WHERE account_id IS NOT NULL),
+g AS (SELECT account_id, count(*) AS n_calls,
+             count(*) FILTER (WHERE tool = 'risk_profile') AS n_profile,
+             count(*) FILTER (WHERE tool = 'recent_transactions') AS n_recent
+      FROM c GROUP BY account_id)
+SELECT CAST(row_number() OVER (ORDER BY n_calls DESC, account_id) AS INTEGER) AS rank, account_id, n_calls, n_profile, n_recent
+FROM g ORDER BY n_calls DESC, account_id LIMIT 20
+"""
+
+
+def reference_sql(name: str) -> str:
+    from ledgerlens.operators.cleaning import SILVER_ROWS_SQL
+    from ledgerlens.operators.profiles import GOLD_PROFILES_SQL
+
+    gold = GOLD_PROFILES_SQL.format(silver=SILVER_ROWS_SQL)
+    return {
+        "clamp_limit": CLAMP_LIMIT_SQL,
+        "profile_lookup_batch": PROFILE_LOOKUP_BATCH_SQL.format(gold=gold),
+        "lookup_status": LOOKUP_STATUS_SQL.format(gold=gold, clamp=CLAMP_LIMIT_SQL),
+        "hot_lookup_accounts": HOT_LOOKUP_ACCOUNTS_SQL,
+    }[name]

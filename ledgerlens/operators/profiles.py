@@ -176,3 +176,80 @@ def audit_summary(gold: DataFrame) -> DataFrame:
     """One finding per account: severity plus a plain-language summary."""
     graded = gold.withColumn("severity", severity_of(F.col("total_discrepancy_amount")))
     return graded.select("account_id", "severity", summary_text(graded).alias("summary"))
+
+
+def _money_sql(col: str) -> tuple[str, str]:
+    """DuckDB expressions for the exact cent-rounded sum and mean of ``col``."""
+    odd = f"bool_or({col} IS NOT NULL AND try_cast({col} AS DECIMAL(38,6)) IS NULL)"
+    total = f"CASE WHEN {odd} THEN round(sum({col}), 2) ELSE CAST(round(sum(try_cast({col} AS DECIMAL(38,6))), 2) AS DOUBLE) END"
+    micro = f"sum(CAST(try_cast({col} AS DECIMAL(38,6)) * 1000000 AS HUGEINT))"
+    mean = (
+        f"CASE WHEN {odd} THEN round(avg({col}), 2) "
+        f"ELSE CAST((2 * {micro} + 10000 * count({col})) // (20000 * count({col})) AS DOUBLE) / 100 END"
+    )
+    return total, mean
+
+
+_VOL, _AVG = _money_sql("amount")
+_DISC, _ = _money_sql("orig_balance_discrepancy")
+
+# Reference SQL (DuckDB) for gold: one profile per sender over the silver rows.
+GOLD_PROFILES_SQL = f"""
+WITH silver AS ({{silver}})
+SELECT originator_id AS account_id, count(*) AS total_transactions,
+       {_VOL} AS total_volume_moved, {_AVG} AS avg_tx_size,
+       CAST(sum(is_high_risk_tx_type) AS BIGINT) AS high_risk_tx_count,
+       {_DISC} AS total_discrepancy_amount,
+       max(is_system_flagged) AS has_prior_system_flags
+FROM silver GROUP BY originator_id
+"""
+
+# Reference SQL for severity grades of the gold profiles.
+LEDGER_SEVERITY_SQL = """
+WITH gold AS ({gold})
+SELECT account_id, total_discrepancy_amount,
+       CASE WHEN total_discrepancy_amount IS NULL THEN 'UNKNOWN'
+            WHEN isnan(total_discrepancy_amount) OR total_discrepancy_amount > 0 THEN 'SEVERE'
+            ELSE 'CLEAR' END AS severity
+FROM gold
+"""
+
+_TOT, _ = _money_sql("total_discrepancy_amount")
+
+# Reference SQL for accounts, flags and discrepancy per severity grade.
+SEVERITY_COUNTS_SQL = f"""
+WITH gold AS ({{gold}}), g AS (
+  SELECT *, CASE WHEN total_discrepancy_amount IS NULL THEN 'UNKNOWN'
+                 WHEN isnan(total_discrepancy_amount) OR total_discrepancy_amount > 0 THEN 'SEVERE'
+                 ELSE 'CLEAR' END AS severity
+  FROM gold)
+SELECT severity, count(*) AS n_accounts,
+       count(*) FILTER (WHERE has_prior_system_flags = 1) AS n_flagged,
+       {_TOT} AS discrepancy_total
+FROM g GROUP BY severity
+"""
+
+# Reference SQL for the ranked top-100 discrepancy accounts.
+TOP_DISCREPANCY_SQL = """
+WITH gold AS ({gold})
+SELECT CAST(row_number() OVER (ORDER BY total_discrepancy_amount DESC, account_id) AS INTEGER) AS rank,
+       account_id, total_discrepancy_amount, total_transactions, has_prior_system_flags
+FROM gold
+WHERE total_discrepancy_amount IS NOT NULL AND NOT isnan(total_discrepancy_amount)
+ORDER BY total_discrepancy_amount DESC, account_id
+LIMIT 100
+"""
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL of a gold-side query, with its silver and gold inputs inlined."""
+    from ledgerlens.operators.cleaning import SILVER_ROWS_SQL
+
+    gold = GOLD_PROFILES_SQL.format(silver=SILVER_ROWS_SQL)
+    severity = LEDGER_SEVERITY_SQL.format(gold=gold)
+    return {
+        "gold_aggregate": gold,
+        "ledger_severity": severity,
+        "severity_counts": SEVERITY_COUNTS_SQL.format(gold=gold),
+        "top_discrepancy_accounts": TOP_DISCREPANCY_SQL.format(gold=gold),
+    }[name]
