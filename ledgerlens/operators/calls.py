@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.sequences import previous_value, running_aggregate
+from ledgerlens.session import stage
 
 MAX_CALLS = 3
 TIME_WINDOW_SECONDS = 30
@@ -340,21 +341,25 @@ def outage_windows(alerts: DataFrame, failed: DataFrame) -> DataFrame:
     window that starts last at or before them (an as-of lookup done as a
     running max over the union of window starts and calls), then counted.
     """
-    # Alerts and windows are small and used several times: checkpoint them once.
-    a = alerts.select("service", "call_id", "called_at", "open_until").withColumn(
-        "_end", _micros("open_until")
-    ).checkpoint(eager=True)
+    # Alerts and windows are small and used several times: stage them once.
+    a = stage(
+        alerts.select("service", "call_id", "called_at", "open_until").withColumn("_end", _micros("open_until")),
+        "alerts",
+    )
     a = running_aggregate(a, ["service"], "called_at", ["call_id"], "_end", "_reach", how="max", inclusive=False)
     a = a.withColumn(
         "_new",
         F.when(F.col("_reach").isNull() | (_micros("called_at") > F.col("_reach")), 1).otherwise(0),
     )
     a = running_aggregate(a, ["service"], "called_at", ["call_id"], "_new", "_window")
-    windows = a.groupBy("service", "_window").agg(
-        F.min("called_at").alias("window_start"),
-        F.max("open_until").alias("window_end"),
-        F.count(F.lit(1)).alias("n_alerts"),
-    ).checkpoint(eager=True)
+    windows = stage(
+        a.groupBy("service", "_window").agg(
+            F.min("called_at").alias("window_start"),
+            F.max("open_until").alias("window_end"),
+            F.count(F.lit(1)).alias("n_alerts"),
+        ),
+        "outage_windows",
+    )
     # Window starts and failed calls in one time line; a start sorts before a call at the same time.
     starts = windows.select(
         "service",

@@ -1,8 +1,8 @@
 """Graph views of silver: forward money trails and connected transfer rings.
 
 Both are iterative joins over an edge table.  Each round's result is
-checkpointed to the session's checkpoint folder, so lineage stays one round
-long and a lost executor recomputes at most one round.
+checkpointed once to the session's shared folder (``stage``), so lineage
+stays one round long and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_parts, finish_sum
+from ledgerlens.session import stage
 
 _FAR_PAST = -(2**31)
 
@@ -40,6 +41,7 @@ def money_trail(silver: DataFrame, seed: str, max_hops: int = 3) -> DataFrame:
     spark = silver.sparkSession
     rows = trail_edges(silver)
     # Only the earliest step per (src, dst, step) matters for reachability.
+    # Kept in memory (spilling to disk) for the rounds, hash-partitioned by source.
     edges = rows.distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     best = spark.createDataFrame([(seed, 0, _FAR_PAST)], "account string, hops int, arrive long")
     frontier = best.select("account", "arrive")
@@ -52,12 +54,15 @@ def money_trail(silver: DataFrame, seed: str, max_hops: int = 3) -> DataFrame:
         )
         joined = best.join(cand, "account", "full_outer")
         improved = F.col("cand").isNotNull() & (F.col("arrive").isNull() | (F.col("cand") < F.col("arrive")))
-        step_k = joined.select(
-            "account",
-            F.coalesce("hops", F.lit(k)).alias("hops"),
-            F.least("arrive", "cand").alias("arrive"),
-            improved.alias("improved"),
-        ).checkpoint(eager=True)
+        step_k = stage(
+            joined.select(
+                "account",
+                F.coalesce("hops", F.lit(k)).alias("hops"),
+                F.least("arrive", "cand").alias("arrive"),
+                improved.alias("improved"),
+            ),
+            "trail_round",
+        )
         best = step_k.select("account", "hops", "arrive")
         frontier = step_k.filter("improved").select("account", "arrive")
         if frontier.isEmpty():
@@ -77,6 +82,7 @@ def money_trail(silver: DataFrame, seed: str, max_hops: int = 3) -> DataFrame:
             F.coalesce("n_paths_1", F.lit(0)).cast("long").alias("n_paths_1"),
         )
     )
+    out = stage(out, "trail")
     edges.unpersist()
     return out
 
@@ -93,7 +99,9 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 
 
 def _differ(x: DataFrame, y: DataFrame) -> bool:
-    return not x.exceptAll(y).isEmpty() or not y.exceptAll(x).isEmpty()
+    """True when two distinct edge sets differ; one full outer join, one job."""
+    j = x.withColumn("_x", F.lit(1)).join(y.withColumn("_y", F.lit(1)), ["u", "v"], "full_outer")
+    return not j.filter(F.col("_x").isNull() | F.col("_y").isNull()).isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -110,22 +118,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         .unionByName(links.select(F.col("b").alias("node")))
         .distinct()
     )
-    edges = _canonical(links).checkpoint(eager=True)
+    edges = stage(_canonical(links), "cc_edges")
     while True:
         # Large star: connect every larger neighbour of u to u's smallest neighbour (or u).
         n = _undirected(edges)
         m = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = _canonical(
-            n.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-        ).checkpoint(eager=True)
+        large = stage(
+            _canonical(
+                n.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+            ),
+            "cc_large",
+        )
         # Small star: connect u and its smaller neighbours to the smallest of them.
         n = _undirected(large)
         smaller = n.filter(F.col("v") < F.col("u"))
         m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-        small = _canonical(
-            smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-            .unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        ).checkpoint(eager=True)
+        small = stage(
+            _canonical(
+                smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+                .unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b")))
+            ),
+            "cc_small",
+        )
         changed = _differ(edges, large) or _differ(large, small)
         edges = small
         if not changed:
@@ -139,9 +153,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def transfer_components(silver: DataFrame) -> DataFrame:
     """Accounts linked by TRANSFER rows (either direction), grouped into components."""
     transfers = silver.filter(F.col("tx_type") == "TRANSFER")
-    comp = connected_components(
-        transfers.select(F.col("originator_id").alias("a"), F.col("beneficiary_id").alias("b"))
-    ).checkpoint(eager=True)
+    comp = stage(
+        connected_components(
+            transfers.select(F.col("originator_id").alias("a"), F.col("beneficiary_id").alias("b"))
+        ),
+        "components",
+    )
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     volume = (
         transfers.join(comp.withColumnRenamed("node", "originator_id"), "originator_id")

@@ -12,7 +12,7 @@ status depends only on earlier calls, so the consistent assignment is
 unique and equals the sequential replay; the iteration reaches it after at
 most as many rounds as the longest chain of cross-effects, in practice a
 handful.  Each round is two partitioned replays (bursts per account,
-segments per service) and is checkpointed.
+segments per service) and is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import calls as ops
 from ledgerlens.operators.lookups import lookup_status
+from ledgerlens.session import stage
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
@@ -51,8 +52,8 @@ def guarded_lookup_calls(
             (F.col("_lookup") == "INVALID_INPUT").alias("_invalid"),
             "_lookup",
         )
-        .checkpoint(eager=True)
     )
+    base = stage(base, "guarded_calls")
     spark = calls.sparkSession
     refused = spark.createDataFrame([], "call_id long")
     while True:
@@ -64,11 +65,9 @@ def guarded_lookup_calls(
             .when(F.col("_invalid") | F.col("ok"), F.lit(ops.RESET))
             .otherwise(F.lit(ops.FAIL)),
         )
-        again = (
-            ops.replay_breaker(kinds, max_errors, timeout_seconds)
-            .filter("refused")
-            .select("call_id")
-            .checkpoint(eager=True)
+        again = stage(
+            ops.replay_breaker(kinds, max_errors, timeout_seconds).filter("refused").select("call_id"),
+            "guarded_refused",
         )
         if _same(again, refused):
             break

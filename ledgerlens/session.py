@@ -38,3 +38,20 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def stage(df, *parts: str):
+    """Cut the lineage of ``df`` with a reliable checkpoint, computing it once.
+
+    A reliable checkpoint alone computes its input a second time to write
+    it; persisting first makes the checkpoint read the cached rows instead.
+    The checkpoint files live in the session's shared checkpoint folder and
+    keep the rows' partitioning, so later joins on the same keys do not
+    shuffle again.  ``parts`` only name the stage for readers of the code.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
