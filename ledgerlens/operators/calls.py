@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections import deque
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,8 +90,6 @@ def replay_pieces(
     )
 
     def run(batches):
-        import pandas as pd
-
         carry = None
         for pdf in batches:
             if carry is not None and not carry.empty:
@@ -279,7 +279,7 @@ def breaker_rule(max_errors: int, timeout_us: int):
     def replay(ts, kinds, starts=None):
         e = 0
         open_until = None
-        refused, after = [], []
+        refused, after, until = [], [], []
         for i, (t, kind) in enumerate(zip(ts, kinds)):
             if starts is not None and starts[i]:
                 e, open_until = 0, None
@@ -297,7 +297,8 @@ def breaker_rule(max_errors: int, timeout_us: int):
                             open_until = t + timeout_us
                 refused.append(False)
             after.append(e)
-        return refused, after
+            until.append(open_until)
+        return refused, after, until
 
     return replay
 
@@ -305,7 +306,7 @@ def breaker_rule(max_errors: int, timeout_us: int):
 def replay_breaker(
     calls: DataFrame, max_errors: int = MAX_ERRORS, timeout_seconds: int = TIMEOUT_SECONDS
 ) -> DataFrame:
-    """``call_id``, ``refused``, ``errors_after`` for calls carrying ``_kind``."""
+    """``call_id``, ``refused``, ``errors_after``, ``open_until_after`` for calls carrying ``_kind``."""
     seg = breaker_segments(calls, timeout_seconds)
     rule = breaker_rule(max_errors, timeout_seconds * _US)
     schema = T.StructType(
@@ -313,12 +314,15 @@ def replay_breaker(
             T.StructField("call_id", T.LongType()),
             T.StructField("refused", T.BooleanType()),
             T.StructField("errors_after", T.IntegerType()),
+            T.StructField("open_until_after", T.LongType()),
         ]
     )
 
     def per_segment(pdf, starts):
-        refused, after = rule(pdf["_t"].tolist(), pdf["_kind"].tolist(), starts)
-        return pdf[["call_id"]].assign(refused=refused, errors_after=after)
+        refused, after, until = rule(pdf["_t"].tolist(), pdf["_kind"].tolist(), starts)
+        return pdf[["call_id"]].assign(
+            refused=refused, errors_after=after, open_until_after=pd.array(until, dtype="Int64")
+        )
 
     return replay_pieces(seg, "service", "segment", ["call_id", "_t", "_kind"], per_segment, schema)
 

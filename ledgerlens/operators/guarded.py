@@ -29,54 +29,62 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def guarded_lookup_calls(
-    calls: DataFrame,
-    gold: DataFrame,
+def _breaker_seed_rows(state: DataFrame, timeout_seconds: int) -> DataFrame:
+    """Synthetic FAIL calls that rebuild a carried breaker state before the real calls.
+
+    One failure recreates ``e = 1``; two failures at ``open_until - timeout``
+    recreate ``e = 2`` with the same ``open_until``.  They get negative ids
+    and never reach the rate limiter or the output.
+    """
+    far_past = F.lit(0).cast("long")
+    t_open = F.col("open_until") - F.lit(timeout_seconds * 1_000_000)
+    one = state.filter(F.col("errors") == 1).select(
+        "service", F.timestamp_micros(far_past).alias("called_at"), F.lit(-2).cast("long").alias("call_id")
+    )
+    two = state.filter(F.col("errors") >= 2).select(
+        "service", F.timestamp_micros(t_open).alias("called_at"), F.explode(F.array(F.lit(-2).cast("long"), F.lit(-1).cast("long"))).alias("call_id")
+    )
+    return one.unionByName(two).withColumn("_kind", F.lit(ops.FAIL))
+
+
+def guarded_replay(
+    base: DataFrame,
     max_calls: int = ops.MAX_CALLS,
     time_window: int = ops.TIME_WINDOW_SECONDS,
     max_errors: int = ops.MAX_ERRORS,
     timeout_seconds: int = ops.TIMEOUT_SECONDS,
-) -> DataFrame:
-    """Final status of every call: CIRCUIT_OPEN, RATE_LIMITED, INVALID_INPUT, DATABASE_ERROR, OK or NOT_FOUND."""
-    status = lookup_status(calls, gold).select("call_id", F.col("status").alias("_lookup"))
-    base = (
-        ops.unique_calls(calls)
-        .join(status, "call_id")
-        .select(
-            "call_id",
-            "called_at",
-            "service",
-            "account_id",
-            ops.account_key(F.col("account_id")).alias("account_key"),
-            "ok",
-            (F.col("_lookup") == "INVALID_INPUT").alias("_invalid"),
-            "_lookup",
-        )
-    )
-    base = stage(base, "guarded_calls")
-    spark = calls.sparkSession
+    limiter_seed: DataFrame | None = None,
+    breaker_seed: DataFrame | None = None,
+):
+    """The fixpoint on prepared calls; returns (statuses, per-call breaker output, limited flags).
+
+    ``base`` has call_id, called_at, service, account_id, account_key, ok,
+    _invalid and _lookup.  Seeds carry state from calls decided earlier:
+    ``limiter_seed`` (account_key, called_at) of admitted calls and
+    ``breaker_seed`` (service, errors, open_until in microseconds).
+    """
+    spark = base.sparkSession
+    seeds = None if breaker_seed is None else _breaker_seed_rows(breaker_seed, timeout_seconds)
     refused = spark.createDataFrame([], "call_id long")
     while True:
         admitted = base.join(refused, "call_id", "left_anti")
-        limited = ops.rate_limit(admitted, max_calls, time_window).select("call_id", "limited")
+        limited = ops.rate_limit(admitted, max_calls, time_window, seed_admitted=limiter_seed).select("call_id", "limited")
         kinds = base.join(limited, "call_id", "left").withColumn(
             "_kind",
             F.when(F.coalesce("limited", F.lit(False)), F.lit(ops.NOOP))
             .when(F.col("_invalid") | F.col("ok"), F.lit(ops.RESET))
             .otherwise(F.lit(ops.FAIL)),
-        )
-        again = stage(
-            ops.replay_breaker(kinds, max_errors, timeout_seconds).filter("refused").select("call_id"),
-            "guarded_refused",
-        )
+        ).select("service", "called_at", "call_id", "_kind")
+        if seeds is not None:
+            kinds = kinds.unionByName(seeds)
+        breaker = stage(ops.replay_breaker(kinds, max_errors, timeout_seconds), "guarded_breaker")
+        again = breaker.filter(F.col("refused") & (F.col("call_id") >= 0)).select("call_id")
         if _same(again, refused):
             break
         refused = again
     admitted = base.join(refused, "call_id", "left_anti")
-    limited = ops.rate_limit(admitted, max_calls, time_window).select("call_id", "limited")
-    out = base.join(limited, "call_id", "left").join(
-        refused.withColumn("_refused", F.lit(True)), "call_id", "left"
-    )
+    limited = ops.rate_limit(admitted, max_calls, time_window, seed_admitted=limiter_seed).select("call_id", "limited")
+    out = base.join(limited, "call_id", "left").join(refused.withColumn("_refused", F.lit(True)), "call_id", "left")
     final = (
         F.when(F.col("_refused"), F.lit("CIRCUIT_OPEN"))
         .when(F.col("limited"), F.lit("RATE_LIMITED"))
@@ -84,4 +92,38 @@ def guarded_lookup_calls(
         .when(~F.col("ok"), F.lit("DATABASE_ERROR"))
         .otherwise(F.col("_lookup"))
     )
-    return out.select("call_id", "service", "account_key", "called_at", final.alias("status"))
+    statuses = out.select("call_id", "service", "account_key", "called_at", final.alias("status"))
+    return statuses, breaker.filter(F.col("call_id") >= 0), limited
+
+
+def prepare_calls(calls: DataFrame, gold: DataFrame) -> DataFrame:
+    """Unique calls with their account key, limit validity and lookup status."""
+    status = lookup_status(calls, gold).select("call_id", F.col("status").alias("_lookup"))
+    return (
+        ops.unique_calls(calls)
+        .join(status, "call_id")
+        .select(
+            "call_id",
+            "called_at",
+            "service",
+            "account_id",
+            ops.account_key(F.col("account_id")).alias("account_key"),
+            "ok",
+            (F.col("_lookup") == "INVALID_INPUT").alias("_invalid"),
+            "_lookup",
+        )
+    )
+
+
+def guarded_lookup_calls(
+    calls: DataFrame,
+    gold: DataFrame,
+    max_calls: int = ops.MAX_CALLS,
+    time_window: int = ops.TIME_WINDOW_SECONDS,
+    max_errors: int = ops.MAX_ERRORS,
+    timeout_seconds: int = ops.TIMEOUT_SECONDS,
+) -> DataFrame:
+    """Final status of every call: CIRCUIT_OPEN, RATE_LIMITED, INVALID_INPUT, DATABASE_ERROR, OK or NOT_FOUND."""
+    base = stage(prepare_calls(calls, gold), "guarded_calls")
+    statuses, _, _ = guarded_replay(base, max_calls, time_window, max_errors, timeout_seconds)
+    return statuses

@@ -189,3 +189,76 @@ class FailureStreakStream(CallStream):
         )
         new_carry = carry.join(last, "service", "left_anti").unionByName(last)
         return alerts, new_carry
+
+
+class GuardedLookupStream(CallStream):
+    """Breaker, rate limiter and lookups over the call stream.
+
+    Ready calls are decided by the batch fixpoint
+    (:func:`ledgerlens.operators.guarded.guarded_replay`), seeded with the
+    carry: each service's errors and open-until time, and the newest
+    admitted times per account key.
+    """
+
+    output = "statuses"
+    carry_schema = "kind string, key string, called_at timestamp, errors int, open_until long"
+
+    def __init__(self, spark, root, gold: DataFrame, **kw):
+        super().__init__(spark, root, **kw)
+        self.gold = gold
+
+    def decide(self, ready, carry):
+        from ledgerlens.operators.guarded import guarded_replay, prepare_calls
+
+        limiter_seed = carry.filter(F.col("kind") == "limiter").select(
+            F.col("key").alias("account_key"), "called_at"
+        )
+        breaker_seed = carry.filter(F.col("kind") == "breaker").select(
+            F.col("key").alias("service"), "errors", "open_until"
+        )
+        base = prepare_calls(ready, self.gold)
+        statuses, breaker, limited = guarded_replay(
+            base, limiter_seed=limiter_seed, breaker_seed=breaker_seed
+        )
+        admitted = (
+            statuses.filter(~F.col("status").isin("CIRCUIT_OPEN", "RATE_LIMITED"))
+            .select("account_key", "called_at")
+        )
+        w = Window.partitionBy("account_key").orderBy(F.col("called_at").desc())
+        lim = (
+            limiter_seed.unionByName(admitted)
+            .withColumn("_r", F.row_number().over(w))
+            .filter(F.col("_r") <= ops.MAX_CALLS)
+            .drop("_r")
+        )
+        if self.frontier_us is not None:
+            horizon = self.frontier_us - ops.TIME_WINDOW_SECONDS * 1_000_000
+            lim = lim.filter(F.unix_micros("called_at") > F.lit(horizon))
+        last = (
+            breaker.join(base.select("call_id", "service", "called_at"), "call_id")
+            .groupBy("service")
+            .agg(
+                F.max_by(
+                    F.struct(F.col("errors_after").alias("errors"), F.col("open_until_after").alias("open_until")),
+                    F.struct("called_at", "call_id"),
+                ).alias("s")
+            )
+            .select("service", "s.errors", "s.open_until")
+        )
+        br = breaker_seed.join(last, "service", "left_anti").unionByName(last)
+        new_carry = lim.select(
+            F.lit("limiter").alias("kind"),
+            F.col("account_key").alias("key"),
+            "called_at",
+            F.lit(None).cast("int").alias("errors"),
+            F.lit(None).cast("long").alias("open_until"),
+        ).unionByName(
+            br.select(
+                F.lit("breaker").alias("kind"),
+                F.col("service").alias("key"),
+                F.lit(None).cast("timestamp").alias("called_at"),
+                F.col("errors").cast("int"),
+                F.col("open_until").cast("long"),
+            )
+        )
+        return statuses, new_carry
