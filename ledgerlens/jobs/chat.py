@@ -103,3 +103,18 @@ def audit_one_request(spark: SparkSession, data_dir: str, prompt: str | None = D
 
     found = audit.audit_requests(request, rules(spark, data_dir), terms(spark, data_dir), s, risk_profiles(s))
     return found.drop("conv_id")
+
+
+def supervisor_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation: route to the auditor or finish."""
+    return audit.supervisor_routing(messages(spark, data_dir), rules(spark, data_dir))
+
+
+def auditor_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A redacted investigation narrative per audited conversation."""
+    s = silver(spark, data_dir)
+    from ledgerlens.operators.profiles import risk_profiles
+
+    return audit.auditor_narrative(
+        messages(spark, data_dir), rules(spark, data_dir), terms(spark, data_dir), s, risk_profiles(s)
+    )
