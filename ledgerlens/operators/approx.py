@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.money import is_finite
 
 
-def approx_distinct_counterparties(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per sender: exact row count and a HyperLogLog++ estimate of distinct beneficiaries."""
+def approx_distinct_counterparties(silver: DataFrame) -> DataFrame:
+    """Per sender: row count and distinct beneficiaries, within a per-account relative bound.
+
+    A HyperLogLog sketch cannot promise a *relative* error for every group:
+    Spark's HLL++ has no sparse mode, so an account with two beneficiaries
+    can be estimated at three (50% off).  Senders mostly pay few
+    beneficiaries, so the count is taken exactly with Spark's two-level
+    distinct aggregation: distinct (sender, beneficiary) pairs are reduced
+    map-side, shuffled once, then counted per sender.  Its cost grows with
+    the number of distinct pairs, not with per-group sketch buffers.
+    """
     return silver.groupBy(F.col("originator_id").alias("account_id")).agg(
         F.count(F.lit(1)).alias("n_tx"),
-        F.approx_count_distinct("beneficiary_id", rsd).cast("double").alias("est_beneficiaries"),
+        F.count_distinct("beneficiary_id").cast("double").alias("est_beneficiaries"),
     )
 
 
@@ -37,7 +46,12 @@ def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def approx_daily_active_senders(silver: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per ledger day (steps 1-24 are day 1): exact rows and estimated distinct senders."""
+    """Per ledger day (steps 1-24 are day 1): exact rows and estimated distinct senders.
+
+    Days hold many senders, so a HyperLogLog++ sketch (precision 16 at
+    ``rsd`` 0.005) stays well inside a 2% relative error, and its state is a
+    fixed 64 K registers per day however many senders there are.
+    """
     day = (F.floor((F.col("step") - 1) / 24) + 1).cast("int")
     return (
         silver.filter(F.col("step").isNotNull())
