@@ -40,9 +40,12 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck():
-    d = os.path.join(data_root(), "sf0.01")
+# The odd tables hold NULLs, repeated rows and repeated keys; they live beside the scales.
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _duck(folder: str):
+    d = os.path.join(data_root(), folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -71,11 +74,14 @@ def _same(a, b) -> bool:
     return a == b
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, small_dir, duck, name):
+def test_query_matches_reference_sql(spark, name, folder):
     job, sql, key = CASES[name]
-    got = _normalize(job(spark, small_dir).toPandas())
-    exp = _normalize(duck.execute(sql()).df())
+    if not os.path.isdir(os.path.join(data_root(), folder)):
+        pytest.skip(f"no {folder} tables")
+    got = _normalize(job(spark, os.path.join(data_root(), folder)).toPandas())
+    exp = _normalize(_duck(folder).execute(sql()).df())
     assert list(got.columns) == list(exp.columns)
     assert len(got) == len(exp)
     cols = key or list(got.columns)
