@@ -10,19 +10,30 @@ from ledgerlens.operators import classifier
 from ledgerlens.session import read_table, shared_root
 
 
-def screen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every user message; the model is saved under its training-data version.
+def screen_model(spark: SparkSession, messages: DataFrame) -> PipelineModel:
+    """The screening model trained on reviewed messages of even conversations.
 
-    A model already saved for the same training data is reused, so reruns
-    give the same scores.
+    It is saved under its training-data version; a model already saved for
+    the same training data is reused, so reruns give the same scores.
     """
-    messages = read_table(spark, data_dir, "chat_messages")
     train = classifier.labeled_messages(messages).filter(F.col("conv_id") % 2 == 0)
     version = classifier.training_version(train)
     path = f"{shared_root(spark)}/ledgerlens/models/screen_classifier/{version}"
     try:
-        model = PipelineModel.load(path)
+        return PipelineModel.load(path)
     except Exception:
         model = classifier.train_screen_model(train)
         model.write().save(path)
-    return classifier.score_messages(model, messages)
+        return model
+
+
+def screen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every user message for risk of being unsafe."""
+    messages = read_table(spark, data_dir, "chat_messages")
+    return classifier.score_messages(screen_model(spark, messages), messages)
+
+
+def model_screen_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user message judged by the screening model's verdict; NULL replies block."""
+    messages = read_table(spark, data_dir, "chat_messages")
+    return classifier.model_verdicts(screen_model(spark, messages), messages)

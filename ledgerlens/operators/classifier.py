@@ -74,3 +74,31 @@ def score_messages(model: PipelineModel, messages: DataFrame) -> DataFrame:
     rows = messages.filter((F.col("role") == "user") & F.col("text").isNotNull()).select("msg_id", "conv_id", "text")
     scored = model.transform(rows)
     return scored.select("msg_id", "conv_id", vector_to_array("probability")[1].alias("p_unsafe"))
+
+
+def verdict_blocks(reply: Column) -> Column:
+    """The guardrail's reading of a model reply: block on 'UNSAFE' anywhere (any case) or on no reply.
+
+    A failed model call leaves the reply NULL and blocks (fail closed); any
+    other reply passes.
+    """
+    return reply.isNull() | F.upper(reply).contains("UNSAFE")
+
+
+def model_verdicts(model: PipelineModel, messages: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per user message row, a verdict reply from a screening model and whether it blocks.
+
+    The model here is the learned screening pipeline; its reply is 'UNSAFE'
+    or 'SAFE'.  A message the model cannot score (NULL text) gets no reply,
+    which blocks.  Any other scorer that yields a reply column can be
+    judged with :func:`verdict_blocks` the same way.
+    """
+    users = messages.filter(F.col("role") == "user").select("msg_id", "conv_id", "turn", "text")
+    scored = score_messages(model, messages.filter(F.col("role") == "user")).select("msg_id", "p_unsafe")
+    out = users.join(scored, "msg_id", "left")
+    reply = F.when(F.col("p_unsafe").isNull(), F.lit(None).cast("string")).when(
+        F.col("p_unsafe") >= threshold, F.lit("UNSAFE")
+    ).otherwise(F.lit("SAFE"))
+    return out.select(
+        "msg_id", "conv_id", "turn", reply.alias("verdict"), verdict_blocks(reply).alias("is_blocked")
+    )

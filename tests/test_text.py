@@ -95,3 +95,11 @@ def test_transcripts_and_leak_scan(spark):
     assert scan == {2: (1, 1, True), 3: (1, 1, True), 4: (0, 0, False)}
     drafts = conv.redact_drafts(msgs, pattern).collect()[0]
     assert drafts.msg_id == 4 and drafts.final_text is None and drafts.withheld
+
+
+def test_verdict_blocking_rule(spark):
+    from ledgerlens.operators.classifier import verdict_blocks
+
+    replies = ["SAFE", "unsafe: prompt injection", "The request looks Unsafe.", None, ""]
+    got = _one(spark, verdict_blocks, replies)
+    assert got == [False, True, True, True, False]
