@@ -1 +1 @@
-"""Column-level functions: money rounding, text rules and limit parsing."""
+"""Column-level functions: money rounding, text rules, limit parsing and JSON records."""

@@ -24,6 +24,11 @@ _MASKABLE_ID = rf"(?<![{_WORD}])([CM])[0-9]{{3,}}([0-9]{{2}})(?![{_WORD}])"
 TERM_PLACEHOLDER = "[internal]"
 
 
+def normalize_text(c: Column, upper: bool = False) -> Column:
+    """Trim the space U+0020 at both ends (tabs stay), upper-casing first when asked."""
+    return F.trim(F.upper(c)) if upper else F.trim(c)
+
+
 def extract_account_id(text: Column) -> Column:
     """Leftmost account id in the text, or NULL if there is none."""
     return F.nullif(F.regexp_extract(text, ACCOUNT_ID_PATTERN, 0), F.lit(""))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import normalize_text
 from ledgerlens.schemas import DEDUP_KEYS, HIGH_RISK_TYPES, SILVER_COLUMNS, SILVER_RENAMES
 
 
@@ -22,9 +23,9 @@ def standardize_columns(bronze: DataFrame) -> DataFrame:
     for src, dst in SILVER_RENAMES:
         c = F.col(src)
         if dst == "tx_type":
-            c = F.trim(F.upper(c))
+            c = normalize_text(c, upper=True)
         elif dst in ("originator_id", "beneficiary_id"):
-            c = F.trim(c)
+            c = normalize_text(c)
         exprs.append(c.alias(dst))
     return bronze.select(*exprs)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.limits import MAX_LIMIT, clamp_limit
+from ledgerlens.functions.records import json_records
 from ledgerlens.schemas import GOLD_COLUMNS, RECENT_COLUMNS
 
 # Latest first; with the account these columns form the dedup key, so the order is total.
@@ -181,17 +182,7 @@ def lookup_json_responses(calls: DataFrame, silver: DataFrame, gold: DataFrame)
             F.to_json(F.array(F.struct(*GOLD_COLUMNS)), _JSON_OPTIONS).alias("response"),
         )
     )
-    recent = recent_transactions_batch(calls, silver)
-    recent_rows = recent.groupBy("call_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", *RECENT_COLUMNS))).alias("_rows")
-    )
-    recent_json = recent_rows.select(
-        "call_id",
-        F.to_json(
-            F.transform("_rows", lambda r: F.struct(*[r[c].alias(c) for c in RECENT_COLUMNS])),
-            _JSON_OPTIONS,
-        ).alias("response"),
-    )
+    recent_json = json_records(recent_transactions_batch(calls, silver), "call_id", ["rank"], RECENT_COLUMNS)
     others = status.filter(F.col("status") != "OK").select(
         "call_id",
         F.to_json(F.array(F.struct("status", "message")), _JSON_OPTIONS).alias("response"),

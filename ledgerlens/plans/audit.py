@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as tx
+from ledgerlens.functions.records import json_records
 from ledgerlens.operators import conversations as conv
 from ledgerlens.operators.lookups import ranked_recent
 from ledgerlens.operators.profiles import severity_of, summary_text
@@ -31,26 +32,11 @@ AUDIT_COLUMNS = ["conv_id", "status", "account_masked", "severity", "report", "e
 
 def evidence(silver: DataFrame, accounts: DataFrame, n: int = EVIDENCE_ROWS) -> DataFrame:
     """Per requested account: its latest ``n`` rows as a JSON array, beneficiaries masked."""
-    ranked = ranked_recent(silver, accounts, cap=n)
-    rows = ranked.groupBy(F.col("originator_id").alias("account_id")).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    "rank",
-                    *[
-                        (tx.mask_account_ids(F.col(c)) if c == "beneficiary_id" else F.col(c)).alias(c)
-                        for c in RECENT_COLUMNS
-                    ],
-                )
-            )
-        ).alias("_rows")
+    ranked = ranked_recent(silver, accounts, cap=n).withColumn(
+        "beneficiary_id", tx.mask_account_ids(F.col("beneficiary_id"))
     )
-    return rows.select(
-        "account_id",
-        F.to_json(
-            F.transform("_rows", lambda r: F.struct(*[r[c].alias(c) for c in RECENT_COLUMNS])),
-            {"ignoreNullFields": "false"},
-        ).alias("evidence"),
+    return json_records(
+        ranked.withColumnRenamed("originator_id", "account_id"), "account_id", ["rank"], RECENT_COLUMNS, "evidence"
     )
 
 

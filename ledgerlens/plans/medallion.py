@@ -24,6 +24,11 @@ def medallion_refresh(lines: DataFrame, namespace: str, as_of=None) -> DataFrame
     return table_scan(spark, table_overwrite(profiles.risk_profiles(silver), namespace, "ledger_gold"))
 
 
+def medallion_pipeline(spark: SparkSession, csv_path: str, namespace: str, as_of=None) -> DataFrame:
+    """Full refresh straight from the landing CSV files under ``csv_path``."""
+    return medallion_refresh(landing.read_landing_lines(spark, csv_path), namespace, as_of)
+
+
 def step_day(step: Column) -> Column:
     """The ledger day of a step (steps 1-24 are day 1); NULL for a NULL step."""
     return (F.floor((step - 1) / 24) + 1).cast("int")

@@ -24,6 +24,25 @@ _INFINITE = r"^\s*([+-]?)(?i:inf|infinity)\s*$"
 N_FIELDS = len(BRONZE.fields)
 
 
+def csv_scan_typed(spark: SparkSession, path: str, schema=BRONZE, mode: str = "PERMISSIVE") -> DataFrame:
+    """Spark's own CSV reader under the declared schema, columns by position.
+
+    No schema inference; header names are ignored.  In PERMISSIVE mode an
+    unparsable cell becomes NULL.  Spark's reader also trims nothing and
+    honours quoting; :func:`parse_bronze` is the stricter line-level parse
+    with the validation report beside it.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("mode", mode)
+        .option("enforceSchema", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV files under ``path``, numbered from 1 within each file."""
     files = spark.read.text(path, wholetext=True).select(

@@ -42,3 +42,21 @@ def test_validation_report(spark):
     # The split "1,000.00" shifts later cells, so two numeric columns hold text as well.
     assert got == {3: (12, "oldbalanceOrg,oldbalanceDest", "field_count"), 4: (11, "step,amount", "bad_cell"),
                    5: (3, "", "field_count")}
+
+
+def test_landing_files_end_to_end(spark, tmp_path):
+    from ledgerlens.operators.cleaning import silver_transform
+    from ledgerlens.plans.medallion import medallion_pipeline
+    from tests.helpers import EDGE_CSV
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "drop-000.csv").write_text(EDGE_CSV + "\n", encoding="utf-8")
+    lines = landing.read_landing_lines(spark, str(folder))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()][:2] == [1, 2]
+    assert landing.parse_bronze(lines).count() == 11
+    scanned = landing.csv_scan_typed(spark, str(folder))
+    assert scanned.count() == 11 and scanned.filter("step IS NULL").count() == 1
+    gold = medallion_pipeline(spark, str(folder), "landing_test")
+    assert gold.count() == 5
+    assert silver_transform(landing.parse_bronze(lines), None).count() == 6
