@@ -98,10 +98,19 @@ def _canonical(pairs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _differ(x: DataFrame, y: DataFrame) -> bool:
-    """True when two distinct edge sets differ; one full outer join, one job."""
+def _mismatches(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Edges in exactly one of two distinct edge sets (a full outer join)."""
     j = x.withColumn("_x", F.lit(1)).join(y.withColumn("_y", F.lit(1)), ["u", "v"], "full_outer")
-    return not j.filter(F.col("_x").isNull() | F.col("_y").isNull()).isEmpty()
+    return j.filter(F.col("_x").isNull() | F.col("_y").isNull()).select("u", "v")
+
+
+def _any_change(*pairs) -> bool:
+    """True when any pair of edge sets differs; all pairs are checked in one job."""
+    diffs = [_mismatches(x, y) for x, y in pairs]
+    union = diffs[0]
+    for d in diffs[1:]:
+        union = union.unionByName(d)
+    return not union.isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -140,7 +149,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             "cc_small",
         )
-        changed = _differ(edges, large) or _differ(large, small)
+        changed = _any_change((edges, large), (large, small))
         edges = small
         if not changed:
             break
