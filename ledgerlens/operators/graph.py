@@ -98,19 +98,9 @@ def _canonical(pairs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _mismatches(x: DataFrame, y: DataFrame) -> DataFrame:
-    """Edges in exactly one of two distinct edge sets (a full outer join)."""
-    j = x.withColumn("_x", F.lit(1)).join(y.withColumn("_y", F.lit(1)), ["u", "v"], "full_outer")
-    return j.filter(F.col("_x").isNull() | F.col("_y").isNull()).select("u", "v")
-
-
-def _any_change(*pairs) -> bool:
-    """True when any pair of edge sets differs; all pairs are checked in one job."""
-    diffs = [_mismatches(x, y) for x, y in pairs]
-    union = diffs[0]
-    for d in diffs[1:]:
-        union = union.unionByName(d)
-    return not union.isEmpty()
+def _state(edges: DataFrame) -> tuple:
+    """Count and hash sum of a distinct edge set: equal before and after a round that changed nothing."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -119,7 +109,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b``.  Uses the alternating large-star /
     small-star rounds of Kiveris et al. (2014), which converge in
     O(log^2 n) rounds; at the fixpoint every component is a star around its
-    smallest node.  Each round is aggregations and joins; a hub's edges are
+    smallest node.  Both steps only ever replace a node by a smaller one, so a
+    round that leaves the edges as they were is the last.  A hub's edges are
     reduced map-side by the min aggregation.
     """
     nodes = (
@@ -128,35 +119,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     edges = stage(_canonical(links), "cc_edges")
-    while True:
+    before = _state(edges)
+    while before[0]:
         # Large star: connect every larger neighbour of u to u's smallest neighbour (or u).
         n = _undirected(edges)
         m = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = stage(
-            _canonical(
-                n.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-            ),
-            "cc_large",
+        large = _canonical(
+            n.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
         )
-        # Small star: connect u and its smaller neighbours to the smallest of them.
-        n = _undirected(large)
-        smaller = n.filter(F.col("v") < F.col("u"))
+        # Small star: connect u and its smaller neighbours to the smallest of them.  In a canonical
+        # edge the smaller node comes first.
+        smaller = large.select(F.col("v").alias("u"), F.col("u").alias("v"))
         m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-        small = stage(
+        edges = stage(
             _canonical(
                 smaller.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
                 .unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b")))
             ),
-            "cc_small",
+            "cc_round",
         )
-        changed = _any_change((edges, large), (large, small))
-        edges = small
-        if not changed:
+        after = _state(edges)
+        if after == before:
             break
-    label = _undirected(edges).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
-    return nodes.join(label, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("component_id")
-    )
+        before = after
+    label = edges.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("m"))
+    return nodes.join(label, "node", "left").select("node", F.coalesce("m", "node").alias("component_id"))
 
 
 def transfer_components(silver: DataFrame) -> DataFrame:
