@@ -8,8 +8,7 @@
 3. Representatives that share a band key are candidates.  In every bucket they
    are compared with its most central member first, which links most of a
    group of copies.  Members that this leaves in different groups are then
-   compared with each other in blocks, by their signatures, and only promising
-   pairs leave the task.
+   compared with each other in blocks, and only pairs that pass leave the task.
 4. Every link is confirmed on the full shingle sets, and connected components
    of the links are the groups.
 """
@@ -31,6 +30,9 @@ from ledgerlens.session import fresh_path, read_table, stage
 #: band with probability 0.9999, at 80 % with 0.996.
 BANDS, ROWS = 30, 8
 
+#: Shingles that one task compares with one another, or with as many others.
+BLOCK_SHINGLES = 4_000_000
+
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, BANDS * ROWS // 2, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -143,7 +145,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = classes.select("doc", "n", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = stage(rows.join(sizes, "band"), "buckets")
-    links = _links(shared, classes.select("doc", "sketch"), docs, size, percent)
+    # Only texts of documents that share a bucket are compared; they are gathered once for all comparisons.
+    met = shared.select(F.col("doc").alias("doc_id")).distinct()
+    texts = fresh_path(spark, "candidates")
+    docs.select("doc_id", "text").join(met, "doc_id", "left_semi").write.parquet(texts)
+    docs = spark.read.parquet(texts)
+    links = _links(shared, classes.select("doc", "bands", "sketch"), docs, size, percent)
     groups = connected_components(links)
     grouped = classes.select("set_key", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     own = grouped.select("set_key", F.coalesce("component_id", "doc").alias("component_id"))
@@ -167,32 +174,55 @@ def _links(shared: DataFrame, sketches: DataFrame, docs: DataFrame, size: int, p
     groups = connected_components(links).select(F.col("node").alias("doc"), F.col("component_id").alias("group"))
     grouped = shared.join(groups, "doc", "left").select("band", "doc", "n", F.coalesce("group", "doc").alias("group"))
     mixed = grouped.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
-    left = grouped.join(mixed.select("band"), "band").join(sketches, "doc")
-    likely = in_blocks(left, "band", "doc").groupBy("band", "left", "right").applyInArrow(_likely(percent), "a long, b long")
-    rest = likely.distinct().join(tried, ["a", "b"], "left_anti")
+    left = grouped.join(mixed.select("band"), "band").join(sketches, "doc").join(_short_sets(docs, size), "doc")
+    groups = in_blocks(left, "band", "doc", BLOCK_SHINGLES, "n + 1").groupBy("band", "left", "right")
+    rest = groups.applyInArrow(_likely(percent), "a long, b long").distinct().join(tried, ["a", "b"], "left_anti")
     return links.unionByName(_compared(rest, docs, size).filter(linked).select("a", "b"))
 
 
+def _short_sets(docs: DataFrame, size: int) -> DataFrame:
+    """``doc, shingles``: the sorted shingle sets as 32-bit hashes."""
+
+    def shorten(batches):
+        for batch in steps(batches, "text", STEP_BYTES):
+            shingles, first = shingle_sets(batch["text"], size)
+            short = (shingles >> np.uint64(32)).astype("<u4")  # keeps the order
+            sets = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(shorten, "doc long, shingles binary")
+
+
 def _likely(percent: int):
-    """Compares the members of one group of ``in_blocks``; yields pairs of different groups that may be linked.
+    """Compares the members of one group of ``in_blocks``; yields the pairs of different groups that are alike.
 
     The share of equal signature values estimates the similarity with a
-    standard deviation of about 0.02 near the threshold; pairs more than 0.07
-    below it are dropped.
+    standard deviation of about 0.02 near the threshold, so pairs more than 0.1
+    below it are left out.  The short shingle sets decide on the others, with one
+    percent of slack for hash collisions.  A pair that shares several buckets is
+    looked at in the first only.
     """
 
     def compare(table: pa.Table) -> pa.Table:
         doc, n, group, own = (table[c].to_numpy() for c in ("doc", "n", "group", "own"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(doc), -1)
+        bands = np.stack(table["bands"].to_pylist()).astype(np.int64)
+        sets = [np.frombuffer(x, "<u4") for x in table["shingles"].to_pylist()]
+        here = int(np.flatnonzero(bands[0] == table["band"][0].as_py())[0])
         within = table["left"][0] == table["right"][0]
-        enough = (percent / 100 - 0.07) * sketch.shape[1]
+        enough = (percent / 100 - 0.1) * sketch.shape[1]
         found = []
         for i in range(len(doc)):
             other = (group > group[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
             other = np.flatnonzero(other if within else other & (own != own[i]))
+            other = other[(sketch[other] == sketch[i]).sum(1) >= enough]
+            other = other[~(bands[other, :here] == bands[i, :here]).any(1)]
             if len(other):
-                equal = (sketch[other] == sketch[i]).sum(1)
-                found += [(min(doc[i], doc[j]), max(doc[i], doc[j])) for j in other[equal >= enough]]
+                theirs = np.concatenate([sets[j] for j in other])
+                held = sets[i][np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)] == theirs
+                shared = np.add.reduceat(held.astype(np.int64), np.cumsum(n[other]) - n[other])
+                alike = 100 * shared >= (percent - 1) * (n[i] + n[other] - shared)
+                found += [(min(doc[i], doc[j]), max(doc[i], doc[j])) for j in other[alike]]
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
