@@ -9,7 +9,7 @@ corpus is, so the driver solves the packing over it:
    sequences.  It is solved by multiplicative weights; the best pattern for
    the current weights comes from a knapsack dynamic program.
 2. Amounts are rounded down, and a best-fit pass over the histogram packs
-   what is left.
+   what is left.  If best fit alone needs fewer sequences, its packing is used.
 
 While Spark tokenises the documents, every task numbers its pieces of each
 length.  Adding the counts of earlier tasks makes that a corpus-wide number,
@@ -46,8 +46,8 @@ def _knapsack(prices: np.ndarray) -> np.ndarray:
     return take
 
 
-def fractional_patterns(supply: np.ndarray, rounds: int = 12, rate: float = 0.5) -> list[tuple[np.ndarray, float]]:
-    """Patterns and amounts that cover ``supply`` (pieces by length) with nearly the fewest sequences.
+def fractional_patterns(supply: np.ndarray, rounds: int = 12, rate: float = 0.5) -> dict[tuple[int, ...], float]:
+    """Patterns (their lengths) and amounts that cover ``supply`` (pieces by length) with nearly the fewest sequences.
 
     Multiplicative weights for the covering program.  Prices start at the
     share of a sequence that a length fills.  Every round covers one more
@@ -79,10 +79,10 @@ def fractional_patterns(supply: np.ndarray, rounds: int = 12, rate: float = 0.5)
             amounts[key] = amounts.get(key, 0.0) + amount
         excess = covered[lengths] / (now * demand[lengths]) - 1
         prices[lengths] *= np.exp(-rate * np.minimum(excess, 4))
-    return [(np.bincount(key, minlength=capacity + 1), amount) for key, amount in amounts.items()]
+    return amounts
 
 
-def best_fit_patterns(supply: np.ndarray) -> list[tuple[np.ndarray, int]]:
+def best_fit_patterns(supply: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Patterns and whole amounts that use up ``supply`` (pieces by length), longest pieces first.
 
     Each pattern is filled with the longest pieces that still fit and repeated
@@ -101,7 +101,7 @@ def best_fit_patterns(supply: np.ndarray) -> list[tuple[np.ndarray, int]]:
         used = pattern > 0
         amount = int((left[used] // pattern[used]).min())
         left -= amount * pattern
-        packed.append((pattern, amount))
+        packed.append((tuple(np.repeat(np.arange(capacity + 1), pattern)[::-1].tolist()), amount))
     return packed
 
 
@@ -113,20 +113,21 @@ def plan(supply: np.ndarray) -> np.ndarray:
     """
     left = supply.copy()
     chosen = []
-    for pattern, amount in fractional_patterns(supply):
-        used = pattern > 0
-        whole = min(int(amount), int((left[used] // pattern[used]).min()))
+    for lengths, amount in fractional_patterns(supply).items():
+        used, times = np.unique(lengths, return_counts=True)
+        whole = min(int(amount), int((left[used] // times).min()))
         if whole:
-            left -= whole * pattern
-            chosen.append((pattern, whole))
+            left[used] -= whole * times
+            chosen.append((lengths, whole))
+    # Rounding can cost more than the program gains, above all on few pieces.
+    options = [*chosen, *best_fit_patterns(left)], best_fit_patterns(supply)
     runs, number, sequence = [], np.zeros(len(supply), np.int64), 0
-    for pattern, amount in [*chosen, *best_fit_patterns(left)]:
+    for lengths, amount in min(options, key=lambda patterns: sum(n for _, n in patterns)):
         offset = 0
-        for length in np.flatnonzero(pattern)[::-1]:
-            for _ in range(pattern[length]):
-                runs.append((length, number[length], sequence, offset))
-                number[length] += amount
-                offset += length
+        for length in lengths:
+            runs.append((length, number[length], sequence, offset))
+            number[length] += amount
+            offset += length
         sequence += amount
     table = np.array(runs, np.int64).reshape(-1, 4)
     return table[np.lexsort((table[:, 1], table[:, 0]))]
