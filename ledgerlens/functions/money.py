@@ -48,19 +48,19 @@ def finish_sum(prefix: str) -> Column:
 
 
 def finish_mean(prefix: str) -> Column:
-    """Mean rounded half-up to cents, computed in integer micro-units.
+    """Mean rounded half-up to cents, without rounding twice.
 
-    With ``m`` the exact sum in millionths and ``n`` the count, the mean in
-    cents rounded half-up is ``floor((2m + 10^4 n) / (2 * 10^4 n))``; the
-    integer division avoids the double rounding of a decimal quotient.
+    The exact sum is split into a whole multiple of the count and a remainder.
+    Only the remainder, smaller than the count, is turned into cents, so no
+    amount that fits the sum can overflow.
     Non-negative sums only (amounts pass the integrity filter at >= 0).
     """
     dec, n, odd, flt = (F.col(f"{prefix}__{p}") for p in ("dec", "n", "odd", "float"))
-    micro = (dec * F.lit(1000000)).cast(T.DecimalType(38, 0))
-    num = micro * F.lit(2) + n.cast(T.DecimalType(38, 0)) * F.lit(10000)
-    den = n.cast(T.DecimalType(38, 0)) * F.lit(20000)
-    cents = F.when(n > 0, _int_div(num, den))
-    exact = cents.cast("double") / F.lit(100.0)
+    count = F.when(n > 0, n.cast(T.DecimalType(20, 0)))
+    rest = dec % count
+    whole = ((dec - rest) / count).cast(T.DecimalType(36, 0))
+    cents = _int_div(rest * F.lit(200) + count, count * F.lit(2))
+    exact = (whole + (cents / F.lit(100)).cast(T.DecimalType(4, 2))).cast("double")
     return F.when(odd.isNotNull(), F.round(flt / n, 2)).otherwise(exact)
 
 

@@ -11,11 +11,6 @@ from ledgerlens.functions import text as tx
 
 CATEGORIES = ("prompt_injection", "persona_hijack", "db_exploit")
 
-# Rule and term lists are configuration, not data; beyond this size they are
-# not meant to be inlined into a query plan.
-MAX_CONFIG_ROWS = 10_000
-
-
 @dataclass(frozen=True)
 class Rule:
     rule_id: int
@@ -25,19 +20,14 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the (small, fixed) screening rule table to the driver."""
-    rows = rules.select("rule_id", "category", "pattern", "enabled").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"more than {MAX_CONFIG_ROWS} screening rules")
+    """Read the whole screening rule table, which is configuration, to the driver."""
+    rows = rules.select("rule_id", "category", "pattern", "enabled").collect()
     return [Rule(r.rule_id, r.category, r.pattern, bool(r.enabled)) for r in rows]
 
 
 def load_terms(terms: DataFrame) -> str | None:
-    """Read the (small, fixed) internal-term table and build the scrub pattern."""
-    rows = terms.select("term").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"more than {MAX_CONFIG_ROWS} internal terms")
-    return tx.terms_pattern(r.term for r in rows)
+    """Read the whole internal-term table, which is configuration, and build the scrub pattern."""
+    return tx.terms_pattern(r.term for r in terms.select("term").distinct().collect())
 
 
 def category_flags(text: Column, rules: list[Rule]) -> dict[str, Column]:

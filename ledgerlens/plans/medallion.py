@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, profiles
 from ledgerlens.schemas import DEDUP_KEYS, SILVER_COLUMNS
+from ledgerlens.session import latest_note, path_exists, write_note
 from ledgerlens.sources import landing
 from ledgerlens.sources.tables import table_scan, table_overwrite
 
@@ -56,27 +57,20 @@ class IncrementalLedger:
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
-        self._present = {name: self._probe(name) for name in ("applied", "silver", "gold_current")}
+        self._present = {name: self._probe(name) for name in ("applied", "silver")}
         self._applied = (
             {r.file_name for r in spark.read.parquet(self._path("applied")).collect()}
             if self._present["applied"]
             else set()
         )
-        self._gold_path = (
-            spark.read.parquet(self._path("gold_current")).collect()[0].path
-            if self._present["gold_current"]
-            else None
-        )
+        current = latest_note(spark, self._path("gold_current"))
+        self._gold_path = current["path"] if current else None
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _probe(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self._path(name)).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self._path(name))
 
     def applied_files(self) -> set[str]:
         return set(self._applied)
@@ -167,7 +161,5 @@ class IncrementalLedger:
             rebuilt = previous.join(accounts, "account_id", "left_anti").unionByName(rebuilt)
         target = self._path(f"gold/{uuid.uuid4().hex}")
         rebuilt.write.mode("overwrite").parquet(target)
-        spark.createDataFrame([(target,)], "path string").write.mode("overwrite").parquet(
-            self._path("gold_current")
-        )
+        write_note(spark, self._path("gold_current"), 0, path=target)
         self._gold_path = target

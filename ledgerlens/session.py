@@ -8,6 +8,8 @@ invent a machine-local one.
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted paths that match ``pattern`` (which may hold wildcards), in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; a store that cannot be reached is an error."""
+    return bool(list_paths(spark, path))
+
+
+def write_note(spark: SparkSession, folder: str, order: int, **values) -> None:
+    """Add a small record to ``folder`` that ``latest_note`` finds; older ones are never touched.
+
+    Notes sort by ``order``, then by time.
+    """
+    path = f"{folder}/{order:020d}/{time.time_ns():020d}"
+    spark.createDataFrame([(json.dumps(values),)], "value string").coalesce(1).write.text(path)
+
+
+def latest_note(spark: SparkSession, folder: str) -> dict | None:
+    """The last complete note in ``folder``, None if there is none; a damaged one is an error."""
+    files = list_paths(spark, f"{folder}/*/*/part-*")
+    if not files:
+        return None
+    try:
+        return json.loads("".join(r.value for r in spark.read.text(files[-1]).collect()))
+    except ValueError as e:
+        raise RuntimeError(f"the record {files[-1]} is damaged") from e
+
+
 def stage(df, *parts: str):
     """Cut the lineage of ``df`` with a reliable checkpoint, computing it once.
 

@@ -1,8 +1,10 @@
 """Versioned state for ``foreachBatch`` streams.
 
 State is a set of named tables.  Batch ``n`` reads the version its
-predecessor committed and writes a fresh version; a small marker records
-``(batch_id, current, previous)``.  When batch ``n`` runs again (the engine
+predecessor committed and writes a fresh version; a small marker of its own
+records ``(batch_id, current, previous)``.  Markers are never overwritten, so a
+crash while one is written leaves the last one in force, and a marker that
+cannot be read is an error rather than a fresh start.  When batch ``n`` runs again (the engine
 replays the last uncommitted batch after a restart) and the marker already
 names ``n``, the batch starts again from ``previous``.
 """
@@ -11,7 +13,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from ledgerlens.session import latest_note, path_exists, write_note
 
 
 class BatchState:
@@ -19,12 +23,10 @@ class BatchState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self):
-        try:
-            rows = self.spark.read.json(f"{self.root}/marker").collect()
-        except Exception:
-            return None
-        return rows[0] if rows else None
+    def _marker(self) -> Row | None:
+        """The marker of the latest batch."""
+        found = latest_note(self.spark, f"{self.root}/markers")
+        return Row(**found) if found else None
 
     def base(self, batch_id: int) -> str | None:
         """Folder of the state this batch starts from (None before the first batch)."""
@@ -39,23 +41,16 @@ class BatchState:
         """A state table of ``base``, or an empty one with ``schema``."""
         if base is None:
             return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(f"{base}/{name}")
-        except Exception:
+        if not path_exists(self.spark, f"{base}/{name}"):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{base}/{name}")
 
     def new_version(self) -> str:
         return f"{self.root}/v/{uuid.uuid4().hex}"
 
     def commit(self, batch_id: int, base: str | None, version: str) -> None:
         """Make ``version`` current for ``batch_id``."""
-        row = [(batch_id, version, base)]
-        (
-            self.spark.createDataFrame(row, "batch_id long, current string, previous string")
-            .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self.root}/marker")
-        )
+        write_note(self.spark, f"{self.root}/markers", batch_id, batch_id=batch_id, current=version, previous=base)
 
     def current(self) -> str | None:
         m = self._marker()

@@ -45,14 +45,14 @@ def test_audit_batch_statuses(spark):
 
 def test_summary_mentions_measures(spark):
     gold = spark.createDataFrame(
-        [("C99999", 5, 10000.0, 2000.0, 2, 500.0, 1), ("C1", 1, 10000000.0, 10000000.0, 0, 0.0, None)],
+        [("C31007", 8, 6420.0, 802.5, 3, 77.25, 1), ("C1", 1, 10000000.0, 10000000.0, 0, 0.0, None)],
         "account_id string, total_transactions long, total_volume_moved double, avg_tx_size double, "
         "high_risk_tx_count long, total_discrepancy_amount double, has_prior_system_flags int",
     )
     got = {r.account_id: r for r in audit_summary(gold).collect()}
-    s = got["C99999"].summary
-    assert got["C99999"].severity == "SEVERE" and "severe ledger violation" in s
-    assert all(x in s for x in ["500.00", "10000.00", "2000.00", "High-risk transactions: 2.", "yes"])
+    s = got["C31007"].summary
+    assert got["C31007"].severity == "SEVERE" and "severe ledger violation" in s
+    assert all(x in s for x in ["77.25", "6420.00", "802.50", "High-risk transactions: 3.", "yes"])
     assert "10000000.00" in got["C1"].summary and "E7" not in got["C1"].summary and "unknown" in got["C1"].summary
 
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import exact_parts, finish_mean
 from ledgerlens.operators import cleaning, ledger_stats, profiles
 from ledgerlens.sources import landing
 from tests.helpers import EDGE_CSV, bronze_df, lines_df
@@ -133,3 +134,9 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     a = profiles.risk_profiles(cleaning.silver_transform(raw, AS_OF))
     b = profiles.risk_profiles(cleaning.silver_transform(raw.repartition(13), AS_OF))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_means_of_very_large_amounts(spark):
+    for amounts, mean in [([1e17], 1e17), ([1e18, 1e18, 1e18], 1e18), ([1e27], 1e27), ([0.01, 0.02], 0.02), ([1.0, 1.0, 2.0], 1.33)]:
+        parts = spark.createDataFrame([(a,) for a in amounts], "x double").agg(*exact_parts(F.col("x"), "m"))
+        assert parts.select(finish_mean("m")).first()[0] == mean

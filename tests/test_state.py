@@ -1,0 +1,27 @@
+"""Stream state survives crashes and never restarts silently."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from ledgerlens.streaming.state import BatchState
+
+
+def test_markers_survive_replays_and_report_damage(spark, tmp_path):
+    state = BatchState(spark, f"file://{tmp_path}/state")
+    assert state.current() is None and state.base(0) is None
+    state.commit(0, None, "v0")
+    state.commit(1, "v0", "v1")
+    assert state.current() == "v1" and state.base(1) == "v0" and state.base(2) == "v1"
+    # A crash before the marker is complete leaves a folder without a file.
+    (tmp_path / "state/markers/00000000000000000002/1").mkdir(parents=True)
+    assert state.current() == "v1"
+    state.commit(1, "v0", "again")
+    assert state.base(2) == "again"
+    last = max(Path(tmp_path, "state/markers").glob("*/*/part-*"))
+    last.write_text("")
+    last.with_name(f".{last.name}.crc").unlink()
+    with pytest.raises(RuntimeError, match="damaged"):
+        state.base(2)
