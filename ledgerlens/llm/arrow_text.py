@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes that one vectorised step works on at most (a single longer text is a step of its own).
-STEP_BYTES = 16 << 20
+STEP_BYTES = 8 << 20
 
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

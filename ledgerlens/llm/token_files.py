@@ -28,6 +28,9 @@ from ledgerlens.llm.arrow_text import steps
 from ledgerlens.llm.pretokens import encoder, tokenizer_path
 from ledgerlens.session import fresh_path, read_table
 
+#: Text bytes in one frame; larger frames keep more blocks in step.
+FRAME_BYTES = 16 << 20
+
 _FRAMES = (
     "part int, first_id long, doc_ids array<long>, n_ids array<int>, alphabet array<long>, "
     "frequencies array<int>, block_words array<int>, block_crc32 array<long>, payload binary"
@@ -49,7 +52,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def code(batches):
         part, first = TaskContext.get().partitionId(), 0
         encode = encoder(tokenizer)
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", FRAME_BYTES):
             ids, counts = with_end_ids(*encode.encode(batch["text"]), end_id)
             frame = range_coder.encode(ids)
             yield pa.RecordBatch.from_pylist(
