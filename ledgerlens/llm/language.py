@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrow_text import flat_text, steps
+from ledgerlens.llm.words import STEP_BYTES
 from ledgerlens.session import read_table
 
 DIMENSIONS = 512
@@ -76,7 +77,7 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
 
     def add_up(batches):
         sums: dict[str, np.ndarray] = {}
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", STEP_BYTES):
             codes, first = _trigrams(batch["text"])
             langs = batch["lang"].dictionary_encode()
             language = np.repeat(langs.indices.to_numpy(), np.diff(first))
@@ -111,7 +112,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
     def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             texts = pa.RecordBatch.from_arrays([column], ["text"])
-            found = [_judge(batch["text"], matrix) for batch in steps([texts], "text")]
+            found = [_judge(batch["text"], matrix) for batch in steps([texts], "text", STEP_BYTES)]
             best, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), [])
             yield pa.StructArray.from_arrays(
                 [pa.array(names[best], pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"]
