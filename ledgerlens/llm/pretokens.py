@@ -3,8 +3,8 @@
 A BPE tokenizer first splits a text into pre-tokens and then merges inside
 each of them, so equal pre-tokens always give equal ids.  A batch of texts is
 split with vectorised byte operations and dictionary-encoded; the
-``tokenizers`` library encodes every distinct pre-token once, and the ids or
-counts of the texts are gathered by dictionary code.
+``tokenizers`` library encodes every distinct pre-token that the worker does
+not remember, and the ids or counts of the texts are gathered by dictionary code.
 
 The split covers texts of Latin letters and common punctuation.  The library
 encodes all other texts whole: those with other scripts, control characters
@@ -28,6 +28,9 @@ _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(5)
 #: Distinct pre-tokens joined into one string for a single library call.
 _JOINED = 512
 
+#: Ids of pre-tokens that a worker remembers from earlier texts; it starts afresh beyond that.
+_REMEMBERED_IDS = 1_500_000
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -117,11 +120,31 @@ class PretokenEncoder:
             self._closes[ends] = True
         else:
             (self._break,) = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no remembered pre-tokens: their numbers, first ids, sizes and all their ids."""
+        self._number: dict[str, int] = {}
+        self._first, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._flat = np.zeros(0, np.uint32)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
+    def _remembered(self, words: list[str]) -> np.ndarray:
+        """The number of each of the distinct ``words`` in ``_first`` and ``_sizes``."""
+        if len(self._flat) > _REMEMBERED_IDS:
+            self._forget()
+        new = [w for w in words if w not in self._number]
+        if new:
+            ids, sizes = self._dictionary(new)
+            self._number.update(zip(new, range(len(self._number), len(self._number) + len(new)), strict=True))
+            self._first = np.append(self._first, len(self._flat) + np.cumsum(sizes) - sizes)
+            self._sizes = np.append(self._sizes, sizes)
+            self._flat = np.append(self._flat, ids)
+        return np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+
     def _dictionary(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``words`` one after another, and the number of ids of each word."""
         none = np.zeros(0, np.uint32)
@@ -163,7 +186,7 @@ class PretokenEncoder:
     def counts(self, column: pa.Array) -> np.ndarray:
         """Number of ids of each text."""
         codes, first, words, whole = self._codes(column)
-        _, sizes = self._dictionary(words)
+        sizes = self._sizes[self._remembered(words)]
         n = np.diff(np.append(0, np.cumsum(sizes[codes]))[first])
         for i, ids in whole.items():
             n[i] = len(ids)
@@ -172,10 +195,10 @@ class PretokenEncoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
         codes, first, words, whole = self._codes(column)
-        flat, sizes = self._dictionary(words)
-        n = sizes[codes]
+        place = self._remembered(words)[codes]
+        n = self._sizes[place]
         total = np.append(0, np.cumsum(n))
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - total[:-1], n) + np.arange(total[-1])]
+        ids = self._flat[np.repeat(self._first[place] - total[:-1], n) + np.arange(total[-1])]
         if not whole:
             return ids, np.diff(total[first])
         pieces = np.split(ids, total[first[1:-1]])
