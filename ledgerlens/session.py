@@ -78,14 +78,15 @@ def stage(df, *parts: str):
     """Cut the lineage of ``df`` with a reliable checkpoint, computing it once.
 
     A reliable checkpoint alone computes its input a second time to write
-    it; persisting first makes the checkpoint read the cached rows instead.
+    it; persisting first makes the checkpoint read the stored rows instead.
+    They are read once, so they stay on disk and leave the executors' memory alone.
     The checkpoint files live in the session's shared checkpoint folder and
     keep the rows' partitioning, so later joins on the same keys do not
     shuffle again.  ``parts`` only name the stage for readers of the code.
     """
     from pyspark import StorageLevel
 
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.DISK_ONLY)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
