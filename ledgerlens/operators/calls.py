@@ -68,7 +68,7 @@ def replay_pieces(
     key: str,
     piece: str,
     columns: list[str],
-    step,
+    begin,
     schema: T.StructType,
     pieces_per_group: int = 256,
 ) -> DataFrame:
@@ -77,10 +77,12 @@ def replay_pieces(
     ``piece`` numbers consecutive pieces within a key; the rule restarts at
     every piece.  Rows are hash-partitioned by (key, block of pieces) so a
     hot key spreads over many tasks, sorted within partitions, and streamed
-    through ``step`` batch by batch with ``mapInPandas`` (no per-group call).
+    batch by batch with ``mapInPandas`` (no per-group call).
 
-    ``step(frame, starts)`` gets rows in order (columns ``columns``) and a
-    list marking the first row of each piece, and returns the output frame.
+    ``begin()`` gives every task its own ``step(frame, starts)``.  It gets rows in
+    order (columns ``columns``) and a list marking the first row of each piece,
+    and returns the output frame.  A piece may go on in the next batch, so
+    ``step`` keeps the rule's state between calls; no rows are held back.
     """
     block = F.floor(F.col(piece) / F.lit(pieces_per_group))
     ordered = (
@@ -90,25 +92,13 @@ def replay_pieces(
     )
 
     def run(batches):
-        carry = None
+        step, last = begin(), None
         for pdf in batches:
-            if carry is not None and not carry.empty:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            k = pdf[key].to_numpy()
-            p = pdf[piece].to_numpy()
-            starts = [True] + [(k[i] != k[i - 1]) or (p[i] != p[i - 1]) for i in range(1, len(pdf))]
-            # The last piece may continue in the next batch; hold it back.
-            cut = max(i for i, st in enumerate(starts) if st)
-            carry = pdf.iloc[cut:].reset_index(drop=True)
-            if cut > 0:
-                yield step(pdf.iloc[:cut], starts[:cut])
-        if carry is not None and not carry.empty:
-            k = carry[key].to_numpy()
-            p = carry[piece].to_numpy()
-            starts = [True] + [(k[i] != k[i - 1]) or (p[i] != p[i - 1]) for i in range(1, len(carry))]
-            yield step(carry, starts)
+            places = list(zip(pdf[key].tolist(), pdf[piece].tolist()))
+            yield step(pdf, [now != before for now, before in zip(places, [last, *places])])
+            last = places[-1]
 
     return ordered.mapInPandas(run, schema)
 
@@ -126,31 +116,32 @@ def call_bursts(calls: DataFrame, gap_seconds: int = TIME_WINDOW_SECONDS) -> Dat
 
 
 def sliding_limit_rule(max_calls: int, window_us: int):
-    """The sequential limiter for one burst, as a self-contained function.
+    """The sequential limiter, as a self-contained function that starts a replay.
 
     It is built inside a closure so that Spark ships it to Python workers by
-    value; the returned function maps sorted call times to limited flags.
+    value.  A replay maps the next sorted call times to limited flags; between
+    calls it keeps the admitted times inside the window.
     """
 
-    def limited_flags(times, forced=None, starts=None) -> list[bool]:
+    def begin():
         admitted: deque = deque()
-        out = []
-        for i, t in enumerate(times):
-            if starts is not None and starts[i]:
-                admitted.clear()
-            while admitted and t - admitted[0] >= window_us:
-                admitted.popleft()
-            if forced is not None and forced[i]:
-                admitted.append(t)
-                out.append(False)
-            elif len(admitted) >= max_calls:
-                out.append(True)
-            else:
-                admitted.append(t)
-                out.append(False)
-        return out
-
-    return limited_flags
+
+        def limited_flags(times, forced, starts) -> list[bool]:
+            out = []
+            for t, force, first in zip(times, forced, starts):
+                if first:
+                    admitted.clear()
+                while admitted and t - admitted[0] >= window_us:
+                    admitted.popleft()
+                limited = not force and len(admitted) >= max_calls
+                if not limited:
+                    admitted.append(t)
+                out.append(limited)
+            return out
+
+        return limited_flags
+
+    return begin
 
 
 def rate_limit(
@@ -189,12 +180,14 @@ def rate_limit(
         ]
     )
 
-    def per_burst(pdf, starts):
-        flags = rule(pdf["_t"].tolist(), pdf["_seed"].tolist(), starts)
-        return pdf[["call_id", "_seed"]].assign(limited=flags)
+    def begin():
+        flags = rule()
+        return lambda pdf, starts: pdf[["call_id", "_seed"]].assign(
+            limited=flags(pdf["_t"].tolist(), pdf["_seed"].tolist(), starts)
+        )
 
     decided = (
-        replay_pieces(bursts, "account_key", "burst_no", ["call_id", "_t", "_seed"], per_burst, schema)
+        replay_pieces(bursts, "account_key", "burst_no", ["call_id", "_t", "_seed"], begin, schema)
         .filter(~F.col("_seed"))
         .drop("_seed")
     )
@@ -268,39 +261,37 @@ def breaker_segments(calls: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS) -
 
 
 def breaker_rule(max_errors: int, timeout_us: int):
-    """The sequential breaker for one segment that starts closed, as a closure.
+    """The sequential breaker, as a closure that starts a replay.
 
-    The returned function maps sorted (time, kind) pairs to (refused,
-    errors_after) lists.  A refused or NOOP call changes nothing; a call
+    A replay maps the next sorted (time, kind) pairs to lists of refused flags,
+    errors and open-until times after each call, and keeps the last state between
+    calls; every segment starts closed.  A refused or NOOP call changes nothing; a call
     while the breaker is open past its timeout is a trial that starts from
     ``max_errors - 1`` errors.
     """
 
-    def replay(ts, kinds, starts=None):
-        e = 0
-        open_until = None
-        refused, after, until = [], [], []
-        for i, (t, kind) in enumerate(zip(ts, kinds)):
-            if starts is not None and starts[i]:
-                e, open_until = 0, None
-            if e >= max_errors and open_until is not None and t < open_until:
-                refused.append(True)
-            else:
-                if kind != 2:
-                    if e >= max_errors:
-                        e = max_errors - 1
-                    if kind == 0:
-                        e = 0
-                    else:
-                        e += 1
-                        if e == max_errors:
-                            open_until = t + timeout_us
-                refused.append(False)
-            after.append(e)
-            until.append(open_until)
-        return refused, after, until
-
-    return replay
+    def begin():
+        e, open_until = 0, None
+
+        def replay(ts, kinds, starts):
+            nonlocal e, open_until
+            refused, after, until = [], [], []
+            for t, kind, first in zip(ts, kinds, starts):
+                if first:
+                    e, open_until = 0, None
+                refuse = e >= max_errors and open_until is not None and t < open_until
+                if not refuse and kind != 2:
+                    e = 0 if kind == 0 else min(e, max_errors - 1) + 1
+                    if e == max_errors:
+                        open_until = t + timeout_us
+                refused.append(refuse)
+                after.append(e)
+                until.append(open_until)
+            return refused, after, until
+
+        return replay
+
+    return begin
 
 
 def replay_breaker(
@@ -318,13 +309,18 @@ def replay_breaker(
         ]
     )
 
-    def per_segment(pdf, starts):
-        refused, after, until = rule(pdf["_t"].tolist(), pdf["_kind"].tolist(), starts)
-        return pdf[["call_id"]].assign(
-            refused=refused, errors_after=after, open_until_after=pd.array(until, dtype="Int64")
-        )
+    def begin():
+        replay = rule()
+
+        def step(pdf, starts):
+            refused, after, until = replay(pdf["_t"].tolist(), pdf["_kind"].tolist(), starts)
+            return pdf[["call_id"]].assign(
+                refused=refused, errors_after=after, open_until_after=pd.array(until, dtype="Int64")
+            )
+
+        return step
 
-    return replay_pieces(seg, "service", "segment", ["call_id", "_t", "_kind"], per_segment, schema)
+    return replay_pieces(seg, "service", "segment", ["call_id", "_t", "_kind"], begin, schema)
 
 
 def circuit_breaker_replay(

@@ -121,13 +121,27 @@ class CallStream:
         )
 
     def drain(self) -> None:
-        """Decide the calls still held, once the input is known to be complete."""
+        """Decide the calls still held, for when no earlier call is expected any more.
+
+        The stream can go on afterwards.  Calls made before the last one decided
+        here then count as late, since they can no longer be decided in order.
+        """
         self.frontier_us = None
         base = self.state.current()
         held = self.state.read(base, "held", CALL_SCHEMA)
-        carry = self.state.read(base, "carry", self.carry_schema)
-        decided, _ = self.decide(held, carry)
-        decided.write.mode("overwrite").parquet(f"{self.root}/{self.output}/batch_id=drain")
+        if held.isEmpty():
+            return
+        decided, carry = self.decide(held, self.state.read(base, "carry", self.carry_schema))
+        output = batch_output(self.root, self.output, f"{self.state.last_batch()}-drained")
+        decided.write.mode("overwrite").parquet(output)
+        version = self.state.new_version()
+        held.limit(0).write.parquet(f"{version}/held")
+        carry.write.parquet(f"{version}/carry")
+        self.state.read(base, "seen", "call_id long, received_at timestamp").write.parquet(f"{version}/seen")
+        meta = self.state.read(base, "meta", "max_ct long, max_received timestamp")
+        last = held.agg(F.max(F.unix_micros("called_at"))).first()[0]
+        meta.withColumn("max_ct", F.lit(last + self.lateness * 1_000_000)).write.parquet(f"{version}/meta")
+        self.state.amend(version)
 
     def decisions(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{self.output}").drop("batch_id")

@@ -52,11 +52,21 @@ class BatchState:
         """Make ``version`` current for ``batch_id``."""
         write_note(self.spark, f"{self.root}/markers", batch_id, batch_id=batch_id, current=version, previous=base)
 
+    def amend(self, version: str) -> None:
+        """Make ``version`` current after the latest batch, for work done between two batches."""
+        m = self._marker()
+        self.commit(m.batch_id, m.previous, version)
+
+    def last_batch(self) -> int | None:
+        """Id of the latest batch, None before the first."""
+        m = self._marker()
+        return None if m is None else m.batch_id
+
     def current(self) -> str | None:
         m = self._marker()
         return None if m is None else m.current
 
 
-def batch_output(root: str, name: str, batch_id: int) -> str:
+def batch_output(root: str, name: str, batch_id: int | str) -> str:
     """Folder of one batch's output rows; rewriting it on replay keeps outputs exactly-once."""
     return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"

@@ -124,3 +124,17 @@ def test_guarded_statuses(spark):
     got = {r.call_id: r.status for r in guarded_lookup_calls(calls_df(spark, rows), gold).collect()}
     assert got == {1: "DATABASE_ERROR", 2: "DATABASE_ERROR", 3: "CIRCUIT_OPEN", 4: "INVALID_INPUT",
                    5: "OK", 6: "OK", 7: "RATE_LIMITED", 8: "NOT_FOUND"}
+
+
+def test_rules_keep_their_state_between_arrow_batches(spark):
+    rows = [(i, 7 * i, "s", "C1", i % 5 == 0) for i in range(60)]  # one burst, one service that keeps failing
+    df = calls_df(spark, rows)
+    limited, _, breaker = _brute(df.collect())
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert {r.call_id: r.limited for r in ops.rate_limit(df).collect()} == limited
+        assert {r.call_id: r.refused for r in ops.circuit_breaker_replay(df).collect()} == breaker
+    finally:
+        spark.conf.set(size, before)
