@@ -85,23 +85,48 @@ def masked_transcripts(spark: SparkSession, data_dir: str, namespace: str = NAME
     return write_and_read(t, namespace, "transcript_archive")
 
 
-def audit_batch(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
-    """Audit every conversation end to end and write the findings table."""
-    s = silver(spark, data_dir)
-    from ledgerlens.operators.profiles import risk_profiles
-
-    found = audit.audit_batch(messages(spark, data_dir), rules(spark, data_dir), terms(spark, data_dir), s, risk_profiles(s))
+def audit_batch(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str = NAMESPACE,
+    silver_table: str | None = None,
+    gold_table: str | None = None,
+) -> DataFrame:
+    """Audit every conversation end to end and write the findings table.
+
+    Answers from the named catalog tables, or from the raw ledger without them.
+    """
+    found = audit.audit_batch(
+        messages(spark, data_dir),
+        rules(spark, data_dir),
+        terms(spark, data_dir),
+        silver(spark, data_dir, table=silver_table),
+        gold(spark, data_dir, gold_table),
+    )
     return write_and_read(found, namespace, "audit_findings")
 
 
-def audit_one_request(spark: SparkSession, data_dir: str, prompt: str | None = DEFAULT_PROMPT) -> DataFrame:
-    """Audit a single prompt against the current gold and silver."""
+def audit_one_request(
+    spark: SparkSession,
+    data_dir: str,
+    prompt: str | None = DEFAULT_PROMPT,
+    silver_table: str | None = None,
+    gold_table: str | None = None,
+) -> DataFrame:
+    """Audit a single prompt against gold and silver, reading only the rows of the account it names.
+
+    Answers from the named catalog tables, or from the raw ledger without them.
+    """
     schema = T.StructType([T.StructField("conv_id", T.LongType()), T.StructField("text", T.StringType())])
     request = spark.createDataFrame([(0, prompt)], schema)
-    s = silver(spark, data_dir)
-    from ledgerlens.operators.profiles import risk_profiles
-
-    found = audit.audit_requests(request, rules(spark, data_dir), terms(spark, data_dir), s, risk_profiles(s))
+    account = F.lit(request.select(tx.extract_account_id(F.col("text"))).first()[0]).cast("string")
+    found = audit.audit_requests(
+        request,
+        rules(spark, data_dir),
+        terms(spark, data_dir),
+        silver(spark, data_dir, table=silver_table).filter(F.col("originator_id") == account),
+        gold(spark, data_dir, gold_table).filter(F.col("account_id") == account),
+    )
     return found.drop("conv_id")
 
 
@@ -112,9 +137,10 @@ def supervisor_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auditor_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
     """A redacted investigation narrative per audited conversation."""
-    s = silver(spark, data_dir)
-    from ledgerlens.operators.profiles import risk_profiles
-
     return audit.auditor_narrative(
-        messages(spark, data_dir), rules(spark, data_dir), terms(spark, data_dir), s, risk_profiles(s)
+        messages(spark, data_dir),
+        rules(spark, data_dir),
+        terms(spark, data_dir),
+        silver(spark, data_dir),
+        gold(spark, data_dir),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import approx, cleaning, ledger_stats, profiles
 from ledgerlens.session import read_table
-from ledgerlens.sources.tables import write_and_read
+from ledgerlens.sources.tables import table_scan, write_and_read
 
 # Ingest time stamped on silver rows by the jobs, so reruns give equal rows.
 DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
@@ -19,14 +19,14 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_raw")
 
 
-def silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Silver rows derived from the raw ledger (lazy, not written)."""
-    return cleaning.silver_transform(bronze(spark, data_dir), as_of)
+def silver(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Silver rows: the catalog table ``table``, or derived from the raw ledger (lazy, not written)."""
+    return table_scan(spark, table) if table else cleaning.silver_transform(bronze(spark, data_dir), as_of)
 
 
-def gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold profiles derived from the raw ledger (lazy, not written)."""
-    return profiles.risk_profiles(silver(spark, data_dir))
+def gold(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Gold profiles: the catalog table ``table``, or derived from the raw ledger (lazy, not written)."""
+    return table_scan(spark, table) if table else profiles.risk_profiles(silver(spark, data_dir))
 
 
 def silver_transform(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, namespace=NAMESPACE) -> DataFrame:
