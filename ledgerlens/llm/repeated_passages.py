@@ -66,9 +66,8 @@ class Suffixes:
         self.doc, self.start, self.left, self.size, self.data = doc, start, left, size, data
 
     @classmethod
-    def of(cls, column: pa.Array, ids: np.ndarray, length: int) -> tuple[Suffixes, np.ndarray]:
-        """Suffixes of all passages of ``length`` bytes in the texts, and their first 8 bytes."""
-        data, offsets = flat_text(column)
+    def of(cls, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, length: int) -> tuple[Suffixes, np.ndarray]:
+        """Suffixes of all passages of ``length`` bytes in the texts (2 MB at most in all), and their first 8 bytes."""
         none = np.zeros(0, np.int64)
         if len(data) < length:
             return cls(none, none, none, none, data[:0]), none.astype(np.uint64)
@@ -194,7 +193,17 @@ def multikey_sort(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[Suffixes, np.ndarray]]:
     for batch in steps(batches, "text", _STEP):
-        yield Suffixes.of(batch["text"], batch["doc_id"].to_numpy(), length)
+        data, offsets = flat_text(batch["text"])
+        ids = batch["doc_id"].to_numpy()
+        if len(data) <= _STEP:
+            yield Suffixes.of(data, offsets, ids, length)
+            continue
+        # One long text: slices that overlap by all but one byte of a passage, so each passage is in exactly one.
+        for at in range(0, len(data) - length + 1, _STEP):
+            part = data[at : at + _STEP + length - 1]
+            own, lead = Suffixes.of(part, np.array([0, len(part)]), ids, length)
+            own.start = own.start + at
+            yield own, lead
 
 
 def _survey(docs: DataFrame, length: int) -> tuple[np.ndarray, float]:
@@ -214,7 +223,7 @@ def _survey(docs: DataFrame, length: int) -> tuple[np.ndarray, float]:
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, start, end``: bytes of ``docs`` (``doc_id, text``) in passages that a smaller ``doc_id`` also holds.
 
-    A passage is ``length`` bytes of the UTF-8 text; spans may overlap.
+    A passage is ``length`` bytes of the UTF-8 text (12 bytes to 1 MB); spans may overlap.
     Passages do not cross documents.
     """
     spark = docs.sparkSession

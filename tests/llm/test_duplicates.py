@@ -59,6 +59,22 @@ def test_repeated_passages_equal_a_plain_search(corpus, texts, monkeypatch):
     assert repeated_passages.remove_repeats(corpus.limit(0)).count() == 0
 
 
+def test_repeats_in_a_text_of_several_megabytes(spark):
+    rng = np.random.default_rng(5)
+    letters = lambda n: rng.integers(97, 123, n, np.uint8).tobytes().decode()
+    shared = [letters(200) for _ in range(3)]
+    text = letters(5 << 19)
+    places = [100, (1 << 21) - 90, len(text) - 300]  # the second lies across a multiple of 1 MB
+    for at, passage in zip(places, shared, strict=True):
+        text = text[:at] + passage + text[at + 200 :]
+    docs = spark.createDataFrame([(1, "\n".join(shared)), (2, text)], "doc_id long, text string")
+    row = repeated_passages.remove_repeats(docs).filter("doc_id = 2").first()
+    left = text
+    for at in reversed(places):
+        left = left[:at] + left[at + 200 :]
+    assert (row.n_removed, row.n_spans, row.kept.decode() == left) == (600, 3, True)
+
+
 def test_benchmark_passages_are_found_and_cut(spark, corpus, texts):
     source = next(t for t in texts.values() if 40 < len(t.split()) < 100)
     items = [(1, " ".join(source.split()[5:25])), (2, "12-345!"), (3, None), (4, ""), (None, "ka")]
