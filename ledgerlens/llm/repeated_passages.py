@@ -224,10 +224,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, start, end``: bytes of ``docs`` (``doc_id, text``) in passages that a smaller ``doc_id`` also holds.
 
     A passage is ``length`` bytes of the UTF-8 text (12 bytes to 1 MB); spans may overlap.
-    Passages do not cross documents.
+    Passages do not cross documents.  Rows without an id are left out.
     """
     spark = docs.sparkSession
-    docs = docs.filter(F.octet_length("text") >= length).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     lead, total = _survey(docs, length)
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / RANGE_BYTES))
     splitters = np.unique(lead[np.linspace(0, len(lead), min(ranges, 4096), endpoint=False, dtype=int)[1:]]) if len(lead) else lead

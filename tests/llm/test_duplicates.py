@@ -59,6 +59,13 @@ def test_repeated_passages_equal_a_plain_search(corpus, texts, monkeypatch):
     assert repeated_passages.remove_repeats(corpus.limit(0)).count() == 0
 
 
+def test_a_text_without_an_id_keeps_its_passages(spark):
+    text = "a passage of more than fifty bytes that every one of the rows holds"
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
+    rows = repeated_passages.remove_repeats(docs).collect()
+    assert {r.doc_id: r.kept.decode() for r in rows} == {None: text, 1: text, 2: ""}
+
+
 def test_repeats_in_a_text_of_several_megabytes(spark):
     rng = np.random.default_rng(5)
     letters = lambda n: rng.integers(97, 123, n, np.uint8).tobytes().decode()
