@@ -9,7 +9,9 @@ without the key can reverse it.
 =========  =================================================================
 card       13 to 19 digits with a valid Luhn digit; stays valid
 iban       valid modulo 97; country kept, check digits recomputed
-phone      North American numbers; area and exchange codes stay valid
+phone      numbers with ``+`` and country code (which is kept) or a bracketed
+           area code; North American ones also without, if their area and
+           exchange codes are valid, and valid codes stay valid
 ssn        ``ddd-dd-dddd`` outside the ranges never issued
 ip         IPv4 addresses
 date       calendar dates of 1900 to 2099; stay in that span
@@ -36,6 +38,18 @@ from ledgerlens.session import read_table
 KEY_SETTING = "spark.ledgerlens.pseudonymKey"
 
 _ROUNDS = 8
+#: Before a digit of a phone number.
+_GAP = r"(?:[ ./-]|\)[ ]?|[ ]?\()?"
+#: What begins another value and so does not continue a phone number of unknown length.
+_OTHER = r"""(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3} | [0-9]{4}-[0-9]{2}-[0-9]{2} | [0-9]{2}[./][0-9]{2}[./][0-9]{4}
+    | [0-9]{3}-[0-9]{2}-[0-9]{4} | [0-9]{13} | (?:[0-9]{4}[ -]){3}[0-9]{1,7}(?![ -]?[0-9]))"""
+#: Country codes whose numbers have 9 or 10 digits, then all others but +1; and area codes in brackets.
+_ABROAD = rf"""(?:\+(?:3[134]|351|41|48|5[16]|61)(?:[ ]?\(0\))?(?:{_GAP}[0-9]){{9}}(?![0-9])
+    | \+(?:7|44|52|57|91)(?:[ ]?\(0\))?(?:{_GAP}[0-9]){{10}}(?![0-9])
+    | \+[2-9](?:(?![ ]{_OTHER}){_GAP}[0-9]){{7,14}}(?![0-9])
+    | \(0[0-9]{{1,4}}\)[ ]?(?:[0-9]{{3}}-[0-9]{{4}} | (?!{_OTHER})[0-9](?:(?![ ]{_OTHER})[ ]?[0-9]){{4,8}}(?:-[0-9]{{1,5}})?)(?![0-9]))"""
+#: The part of such a number that stays.
+_PREFIX = re.compile(r"\(0|\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ ]?\(0\))?")
 _FORMATS = re.compile(
     r"""(?<![0-9A-Za-z])(?:
       (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
@@ -46,6 +60,9 @@ _FORMATS = re.compile(
     | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
     | (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
     | (?P<phone>(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]))
+    | (?=[+(])(?P<abroad>"""
+    + _ABROAD
+    + r""")
     | (?P<card>(?:[0-9]{13,19} | (?:[0-9]{4}[ -]){3}[0-9]{1,7} | [0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9]))
     )
     | (?<![0-9A-Za-z+])(?P<phone_plus>\+1[ .-]?(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9]))""",
@@ -137,13 +154,19 @@ class Pseudonymiser:
     def _phone(self, value: str) -> str | None:
         digits = re.sub("[^0-9]", "", value)
         own = digits[-10:]
-        if own[0] in "01" or own[3] in "01":
+        valid = lambda x: x[0] not in "01" and x[3] not in "01"
+        as_before = valid(own)
+        if not as_before and not re.search(r"[+(]", value):
             return None
         while True:
             own = self._digits(own, "phone")
-            if own[0] not in "01" and own[3] not in "01":
+            if valid(own) == as_before:
                 return _like(value, digits[:-10] + own)
 
+    def _abroad(self, value: str) -> str:
+        at = _PREFIX.match(value).end()
+        return value[:at] + _like(value[at:], self._digits(re.sub("[^0-9]", "", value[at:]), "phone"))
+
     def _ssn(self, value: str) -> str | None:
         digits = value.replace("-", "")
         valid = lambda x: x[:3] not in ("000", "666") and x[0] != "9" and x[3:5] != "00" and x[5:] != "0000"

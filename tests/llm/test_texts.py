@@ -38,6 +38,23 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert sorted(own.permute(i, 500, "x") for i in range(500)) == list(range(500))
 
 
+def test_phone_numbers_of_any_country_are_replaced():
+    # Phone numbers and other personal data made up for the test.
+    own = Pseudonymiser(b"key")
+    phones = ["+1 (017) 555-7713", "(212) 155-0187", "+12125550187", "+44 20 7946 0018", "+49 (0)30 23125-012", "+33 1 99 00 12 34"]
+    phones += ["+34 600 000 123", "+33199001234", "+43 1 2345678", "+353 20 910 1234", "(030) 23125012", "(0161) 496-0018"]
+    for phone in phones:
+        for after in ("", " 2024-01-15", " 10.20.30.40", " 4111 1111 1111 1111", ", room 12", "."):
+            new, count = own.replace(f"call {phone}{after}")
+            alone, one = own.replace(phone)
+            assert one == 1 and alone != phone and re.sub("[0-9]", "9", alone) == re.sub("[0-9]", "9", phone)
+            assert new.startswith(f"call {alone}") and count == 1 + (len(after) > 9), (phone, after)
+    assert own.replace("+44 20 7946 0018")[0].startswith("+44 ")
+    assert own.replace("212-555-0187")[0][-4:] == own.replace("+1 (212) 555-0187")[0][-4:]
+    for other in ("017-555-7713", "3 + 4", "+5 %", "(2019) 123456", "(01) 12 34"):
+        assert own.replace(other) == (other, 0)
+
+
 def test_urls_follow_the_longest_rule_then_the_words(spark):
     urls = {
         1: ("http://A.Example.org/es/5", "example.org", "block"),
