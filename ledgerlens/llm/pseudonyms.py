@@ -50,10 +50,25 @@ _ABROAD = rf"""(?:\+(?:3[134]|351|41|48|5[16]|61)(?:[ ]?\(0\))?(?:{_GAP}[0-9]){{
     | \(0[0-9]{{1,4}}\)[ ]?(?:[0-9]{{3}}-[0-9]{{4}} | (?!{_OTHER})[0-9](?:(?![ ]{_OTHER})[ ]?[0-9]){{4,8}}(?:-[0-9]{{1,5}})?)(?![0-9]))"""
 #: The part of such a number that stays.
 _PREFIX = re.compile(r"\(0|\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ ]?\(0\))?")
+#: Countries by the length of their IBANs.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: An IBAN ends where its country's length says, whatever words or numbers follow.
+_IBANS = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[ ]?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + f"[ ]?[A-Z0-9]{{{n % 4}}}" * (n % 4 > 0)
+    for n, countries in _IBAN_LENGTHS.items()
+)
 _FORMATS = re.compile(
     r"""(?<![0-9A-Za-z])(?:
       (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    | (?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![0-9A-Za-z]))
+    | (?=[A-Z]{2}[0-9])(?P<iban>(?:"""
+    + _IBANS
+    + r""")(?![0-9A-Za-z]) | [A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![0-9A-Za-z]))
     | (?P<secret>(?:AKIA|ASIA)[A-Z0-9]{16}(?![0-9A-Za-z])
         | (?i:password|passwd|token|secret|api_?key)[ ]?[=:][ ]?["']?[A-Za-z0-9+/_-]{8,})
     | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-]) | [0-9]{2}[./][0-9]{2}[./][0-9]{4}(?![0-9]))

@@ -55,6 +55,18 @@ def test_phone_numbers_of_any_country_are_replaced():
         assert own.replace(other) == (other, 0)
 
 
+def test_ibans_end_where_their_country_says():
+    # Example account numbers, not real ones.
+    own = Pseudonymiser(b"key")
+    ibans = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "PL61 1090 1014 0000 0712 1981 2874"]
+    ibans += ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    for iban in ibans:
+        alone, count = own.replace(iban)
+        assert count == 1 and alone != iban and alone[:2] == iban[:2]
+        for after in (" EUR", " I", " 2024", " BIC ABCD", "."):
+            assert own.replace(iban + after) == (alone + after, 1)
+
+
 def test_urls_follow_the_longest_rule_then_the_words(spark):
     urls = {
         1: ("http://A.Example.org/es/5", "example.org", "block"),
