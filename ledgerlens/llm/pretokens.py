@@ -186,8 +186,8 @@ class PretokenEncoder:
     def counts(self, column: pa.Array) -> np.ndarray:
         """Number of ids of each text."""
         codes, first, words, whole = self._codes(column)
-        sizes = self._sizes[self._remembered(words)]
-        n = np.diff(np.append(0, np.cumsum(sizes[codes]))[first])
+        place = self._remembered(words)  # first, as it replaces the remembered sizes
+        n = np.diff(np.append(0, np.cumsum(self._sizes[place][codes]))[first])
         for i, ids in whole.items():
             n[i] = len(ids)
         return n

@@ -3,10 +3,11 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import range_coder
+from ledgerlens.llm import pretokens, range_coder
 from ledgerlens.llm.packing import pack, plan
 from ledgerlens.llm.pretokens import tokenizer_path
 from ledgerlens.llm.token_counts import count_tokens
@@ -26,6 +27,15 @@ def test_counts_equal_the_library(corpus, texts, path):
     assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(corpus, path).collect()} == expected
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_counts_after_the_memory_is_reset(path, texts, monkeypatch):
+    monkeypatch.setattr(pretokens, "_REMEMBERED_IDS", 50)
+    encode, column = pretokens.PretokenEncoder(path), list(texts.values())
+    expected = [len(ids) for ids in ids_of(path, texts).values()]
+    for part in (slice(0, 9), slice(9, 40), slice(40, None), slice(0, 9)):
+        assert encode.counts(pa.array(column[part])).tolist() == expected[part]
+
+
 def test_empty_tables(spark, corpus, tmp_path):
     none = corpus.limit(0)
     assert count_tokens(none, BYTES).count() == 0
