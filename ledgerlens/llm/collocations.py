@@ -5,7 +5,7 @@
    merged per prefix partition.  A phrase cannot be more frequent than its parts,
    so a round skips phrases with a rare part.  It knows the frequent parts by a
    bit filter of fixed size; a false hit only costs a count.
-2. A last scan gives the frequent phrases their texts.
+2. Frequent phrases get their texts by joins with their prefixes and last words.
 3. Their scores follow from joins of the frequent phrases with their own parts.
 
 Phrases are told apart by 64-bit hashes until they have their texts.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrow_text import flat_text, steps
-from ledgerlens.llm.phrase_trie import PREFIX_BITS, PhraseTrie, add_equal, phrase_keys
+from ledgerlens.llm.phrase_trie import PREFIX_BITS, PhraseTrie, add_equal, longer, prefix_of
 from ledgerlens.llm.words import STEP_BYTES, byte_set, find_words, mix
 from ledgerlens.session import fresh_path, read_table
 
@@ -30,10 +30,10 @@ LONGEST = 5
 
 #: Bits of a filter of frequent phrases: 16 MB, whatever the size of the corpus.
 FILTER_BITS = 27
-#: Entries of sorted runs that one task merges, at about 16 bytes each.
+#: Entries of sorted runs that one task merges, at 20 bytes each.
 MERGED = 4_000_000
-#: Phrases that a task remembers as named; later ones may be named twice.
-_SEEN = 4_000_000
+#: Words whose texts a task remembers to have sent; beyond that it starts afresh.
+_SENT = 2_000_000
 
 _BREAKS = byte_set((0x0A, 0x0D), *[(ord(c), ord(c)) for c in ".,;:!?"])
 _WORD = ~(_BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
@@ -78,24 +78,21 @@ class Phrases:
             for i in range(size - min(size - 1, 2) + 1):
                 at[: len(at) - i] &= frequent[i:]
         at = np.flatnonzero(at)
-        prefix = np.zeros(len(at), np.uint64)
-        total = self.hashes[at]
+        keys = self.hashes[at]
         for i in range(1, size):
-            prefix = mix(total + np.uint64(i))
-            total = prefix + self.hashes[at + i]
-        total = mix(total)
-        return at, phrase_keys(prefix if size > 1 else total, total)
+            keys = longer(keys, self.hashes[at + i])
+        return at, keys
 
     def mask(self, at: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.hashes), bool)
         out[at] = True
         return out
 
-    def texts(self, at: np.ndarray, size: int) -> Iterator[tuple[str, str]]:
-        """Language and text of the phrases of ``size`` words that start at the given words."""
-        for i in at.tolist():
-            text = self.data[self.starts[i] : self.ends[i + size - 1]].tobytes()
-            yield self.names[self.lang[i]], b" ".join(text.lower().split()).decode()
+    def texts(self, at: np.ndarray) -> list[bytes]:
+        """Language and text of the given words, with a line break between them."""
+        names = [name.encode() + b"\n" for name in self.names]
+        spans = zip(self.lang[at].tolist(), self.starts[at].tolist(), self.ends[at].tolist(), strict=True)
+        return [names[lang] + self.data[a:b].tobytes().lower() for lang, a, b in spans]
 
 
 def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -107,44 +104,77 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang")).filter("text is not null")
 
 
-def _count(docs: DataFrame, sizes: tuple[int, ...], filters: list, least: int, parts: int) -> DataFrame:
-    """``key, n`` of all phrases of these ``sizes`` that occur at least ``least`` times."""
+_RUNS = "part long, keys binary, counts binary, words binary, texts array<binary>"
+_FREQUENT = "key long, a long, prefix long, word long, text binary"
+
+
+def _count(docs: DataFrame, sizes: tuple[int, ...], filters: list[np.ndarray], least: int, parts: int) -> DataFrame:
+    """All phrases of these ``sizes`` that occur at least ``least`` times: ``key, a`` and the keys of prefix and last word.
+
+    Words have a ``text``, led by their language; rows without a key tell a language's number of words.
+    """
     shared = [docs.sparkSession.sparkContext.broadcast(f) for f in filters]
 
+    def part_of(keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(64 - PREFIX_BITS)).astype(np.int64) * parts) >> PREFIX_BITS
+
+    def send(keys: np.ndarray, counts=None, words=None, texts=None) -> pa.RecordBatch:
+        """Sorted keys and what belongs to them, cut where their prefix partition changes."""
+        part = part_of(keys)
+        cut = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]).tolist()
+        spans = list(zip(cut, [*cut[1:], len(keys)], strict=True)) if cut else []
+        binary = lambda column, kind: pa.array([None if column is None else column[a:b].astype(kind).tobytes() for a, b in spans], pa.binary())
+        texts = pa.array([None if texts is None else texts[a:b] for a, b in spans], pa.list_(pa.binary()))
+        columns = [pa.array(part[cut]), binary(keys, "<u8"), binary(counts, "<u4"), binary(words, "<u8"), texts]
+        return pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts", "words", "texts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie()
+        trie, sent, volume = PhraseTrie(), np.zeros(0, np.uint64), {}
         for batch in steps(batches, "text", STEP_BYTES):
-            phrases = Phrases(batch)
-            frequent = None
+            phrases, frequent = Phrases(batch), None
             for i, bits in enumerate(shared):
                 at, keys = phrases.keys(i + 1, frequent)
                 frequent = phrases.mask(at[_held(bits.value, keys)])
-            found = [phrases.keys(size, frequent)[1] for size in sizes]
-            for run in trie.add(np.concatenate(found)):
-                yield from _rows(*run)
+            found = [(phrases.hashes[at + size - 1], keys) for size in sizes for at, keys in [phrases.keys(size, frequent)]]
+            words, keys = map(np.concatenate, zip(*found, strict=True))
+            for run in trie.add(keys, words):
+                yield send(*run)
+            if sizes == (1,):
+                keys, first = np.unique(phrases.hashes, return_index=True)
+                new = ~np.isin(keys, sent, kind="sort")
+                yield send(keys[new], texts=phrases.texts(first[new]))
+                sent = np.concatenate([sent if len(sent) < _SENT else sent[:0], keys[new]])
+                for name, n in zip(phrases.names, np.bincount(phrases.lang, minlength=len(phrases.names)).tolist(), strict=True):
+                    volume[name] = volume.get(name, 0) + n
         for run in trie.finish():
-            yield from _rows(*run)
-
-    def _rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A sorted run, cut where its prefix partition changes."""
-        part = ((keys >> np.uint64(64 - PREFIX_BITS)).astype(np.int64) * parts) >> PREFIX_BITS
-        cut = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        ends = np.append(cut[1:], len(keys))
-        runs = [
-            (int(part[a]), keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes())
-            for a, b in zip(cut, ends, strict=True)
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*runs, strict=True)], ["part", "keys", "counts"])
+            yield send(*run)
+        if volume:
+            counts = np.array([*volume.values()], "<u8").tobytes()
+            row = [[-1], [None], [counts], [None], [[name.encode() for name in volume]]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, send(keys[:0]).schema, strict=True)], schema=send(keys[:0]).schema)
 
     def merge(runs: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(runs["keys"].to_pylist()), "<u8")
-        counts = np.frombuffer(b"".join(runs["counts"].to_pylist()), "<u4").astype(np.int64)
-        keys, counts = add_equal(keys, counts)
+        texts = [x for own in runs["texts"].to_pylist() if own for x in own]
+        if runs["part"][0].as_py() < 0:
+            n = np.frombuffer(b"".join(runs["counts"].to_pylist()), "<u8").astype(np.int64)
+            none = pa.nulls(len(n), pa.int64())
+            return pa.table([none, pa.array(n), none, none, pa.array(texts, pa.binary())], names)
+        flat = lambda rows, name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+        counted, named = runs.filter(runs["counts"].is_valid()), runs.filter(runs["texts"].is_valid())
+        keys, counts, words = add_equal(
+            flat(counted, "keys", "<u8"), flat(counted, "counts", "<u4").astype(np.int64), flat(counted, "words", "<u8")
+        )
         often = counts >= least
-        return pa.table({"key": keys[often].view(np.int64), "n": counts[often]})
+        keys, counts, words = keys[often], counts[often], words[often]
+        text = pa.nulls(len(keys), pa.binary())
+        if texts:
+            known, first = np.unique(flat(named, "keys", "<u8"), return_index=True)
+            text = pa.array([texts[i] for i in first[np.searchsorted(known, keys)].tolist()], pa.binary())
+        prefix = prefix_of(keys, words)
+        return pa.table([keys.view(np.int64), counts, prefix.view(np.int64), words.view(np.int64), text], names)
 
-    runs = _texts(docs).mapInArrow(count, "part long, keys binary, counts binary")
-    return runs.groupBy("part").applyInArrow(merge, "key long, n long")
+    names = ["key", "a", "prefix", "word", "text"]
+    return _texts(docs).mapInArrow(count, _RUNS).groupBy("part").applyInArrow(merge, _FREQUENT)
 
 
 def _filter(counts: DataFrame) -> np.ndarray:
@@ -166,45 +196,11 @@ def _filter(counts: DataFrame) -> np.ndarray:
 
     kind = "block long, bits binary"
     out = np.zeros((size // block, block), np.uint8)
-    for number, bits in counts.select("key").mapInArrow(mark, kind).groupBy("block").applyInArrow(join, kind).collect():
+    for number, bits in counts.select("key").filter("key is not null").mapInArrow(mark, kind).groupBy("block").applyInArrow(join, kind).collect():
         out[number] = np.frombuffer(bits, np.uint8)
     return out.reshape(-1)
 
 
-def _named(docs: DataFrame, filters: list[np.ndarray], longest: int) -> DataFrame:
-    """Texts of all phrases in the filters as ``lang, key, phrase``; rows without a phrase count the ``words`` of a task."""
-    shared = [docs.sparkSession.sparkContext.broadcast(f) for f in filters]
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
-        words: dict[str, int] = {}
-        for batch in steps(batches, "text", STEP_BYTES):
-            phrases, frequent, fresh, rows = Phrases(batch), None, [], []
-            for lang, n in zip(phrases.names, np.bincount(phrases.lang, minlength=len(phrases.names)).tolist(), strict=True):
-                words[lang] = words.get(lang, 0) + n
-            for size in range(1, longest + 1):
-                at, keys = phrases.keys(size, frequent)
-                held = _held(shared[min(size, 3) - 1].value, keys)
-                if size < 3:
-                    frequent = phrases.mask(at[held])
-                keys, first = np.unique(keys[held], return_index=True)
-                new = ~np.isin(keys, seen)
-                fresh.append(keys[new])
-                at = at[held][first[new]]
-                rows += [(lang, key, text, None) for key, (lang, text) in zip(fresh[-1].view(np.int64).tolist(), phrases.texts(at, size), strict=True)]
-            seen = np.concatenate([seen if len(seen) < _SEEN else seen[:0], *fresh])
-            yield _table(rows)
-        yield _table([(lang, None, None, n) for lang, n in words.items()])
-
-    return _texts(docs).mapInArrow(name, "lang string, key long, phrase string, words long")
-
-
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    names, kinds = ["lang", "key", "phrase", "words"], [pa.string(), pa.int64(), pa.string(), pa.int64()]
-    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-
 def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, a`` of all phrases of up to ``longest`` words that a language holds ``least`` times; ``lang, n`` its words."""
     spark = docs.sparkSession
@@ -218,15 +214,20 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tup
         _count(docs, sizes, filters, least, parts).write.parquet(path)
         counts.append(spark.read.parquet(path))
         filters.append(_filter(counts[-1]))
-    path = fresh_path(spark, "phrase_texts")
-    _named(docs, filters, longest).write.parquet(path)
-    named = spark.read.parquet(path)
-    texts = named.filter("key is not null").groupBy("lang", "key").agg(F.min("phrase").alias("phrase"))
-    counted = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return (
-        texts.join(counted, "key").select("lang", "phrase", F.col("n").alias("a")),
-        named.filter("key is null").groupBy("lang").agg(F.sum("words").alias("n")),
-    )
+    text = F.col("text").cast("string")
+    # A language may hold a line break, a word may not.
+    lang, word = F.regexp_extract(text, r"(?s)^(.*)\n", 1), F.substring_index(text, "\n", -1)
+    named = counts[0].filter("key is not null").select("key", lang.alias("lang"), word.alias("phrase"), "a")
+    words = named.select(F.col("key").alias("word"), F.col("phrase").alias("last"))
+    found = [named]
+    for size in range(2, longest + 1):
+        shorter = found[-1].select(F.col("key").alias("prefix"), "lang", F.col("phrase").alias("first"))
+        own = counts[min(size, 3) - 1].select("key", "a", "prefix", "word").join(shorter, "prefix").join(words, "word")
+        found.append(own.select("key", "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "a"))
+    phrases = found[0]
+    for own in found[1:]:
+        phrases = phrases.unionByName(own)
+    return phrases.drop("key"), counts[0].filter("key is null").groupBy(text.alias("lang")).agg(F.sum("a").alias("n"))
 
 
 def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: int = LONGEST, absorbed: int = 100) -> DataFrame:
@@ -260,8 +261,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 100, longest: in
     cuts = cuts.join(totals, "lang").withColumn("score", F.call_function("div", exact("a") * exact("n") * 1000, exact("l") * exact("r")))
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from ledgerlens.llm.collocations import collocations
-from ledgerlens.llm.phrase_trie import PhraseTrie
+from ledgerlens.llm.phrase_trie import PhraseTrie, longer, prefix_of
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 
@@ -53,9 +53,16 @@ def test_trie_spills_and_bursts_without_losing_counts():
     rng = np.random.default_rng(1)
     trie, total = PhraseTrie(burst=50, entries=2000), Counter()
     batches = [rng.zipf(1.2, 3000).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for _ in range(20)]
-    runs = [run for keys in batches for run in trie.add(keys)]
+    runs = [run for keys in batches for run in trie.add(keys, ~keys)]
     assert len(runs) > 20
-    for keys, counts in [*runs, *trie.finish()]:
+    for keys, counts, words in [*runs, *trie.finish()]:
+        assert (words == ~keys).all()
         assert (np.diff(keys.astype(object)) > 0).all()
         total.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
     assert total == Counter(np.concatenate(batches).tolist())
+
+
+def test_keys_lead_back_to_prefixes():
+    prefix, word = np.random.default_rng(2).integers(0, 2**64, (2, 1000), np.uint64)
+    assert (prefix_of(longer(prefix, word), word) == prefix).all()
+    assert len(np.unique(longer(prefix[:1], word) >> np.uint64(48))) == 1
