@@ -91,6 +91,11 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's risk profile as it stood at the end of each ledger day."""
+    return profiles.profile_history(silver(spark, data_dir))
+
+
 def ledger_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every gold profile SEVERE, CLEAR or UNKNOWN."""
     return profiles.ledger_severity(gold(spark, data_dir))

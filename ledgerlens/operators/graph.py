@@ -8,7 +8,7 @@ stays one round long and a lost executor recomputes at most one round.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import exact_parts, finish_sum
@@ -17,13 +17,14 @@ from ledgerlens.session import stage
 _FAR_PAST = -(2**31)
 
 
+def moves_money() -> Column:
+    """Whether a silver row passes money on to another account: no deposit (an unknown type is none), no self-transfer."""
+    return ~F.col("tx_type").eqNullSafe("CASH_IN") & (F.col("originator_id") != F.col("beneficiary_id"))
+
+
 def trail_edges(silver: DataFrame) -> DataFrame:
-    """Edges a trail may follow: timed rows that are not deposits, self-edges dropped."""
-    return silver.filter(
-        F.col("step").isNotNull()
-        & ~F.col("tx_type").eqNullSafe("CASH_IN")
-        & (F.col("originator_id") != F.col("beneficiary_id"))
-    ).select(
+    """Edges a trail may follow: timed rows that move money between accounts."""
+    return silver.filter(F.col("step").isNotNull() & moves_money()).select(
         F.col("originator_id").alias("src"),
         F.col("beneficiary_id").alias("dst"),
         F.col("step").cast("long").alias("step"),

@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.money import drop_parts, exact_parts, finish_mean, finish_sum, merge_parts
+from ledgerlens.functions.money import drop_parts, exact_parts, finish_mean, finish_sum, merge_parts, running_parts
 from ledgerlens.schemas import GOLD_COLUMNS
 
 
+def step_day(step: Column) -> Column:
+    """The ledger day of a step (steps 1-24 are day 1); NULL for a NULL step."""
+    return (F.floor((step - 1) / 24) + 1).cast("int")
+
+
 def risk_profiles(silver: DataFrame) -> DataFrame:
     """Gold: group silver by sender and compute the six risk measures.
 
@@ -67,6 +72,40 @@ def profiles_from_parts(parts: DataFrame) -> DataFrame:
     return drop_parts(out, "vol", "disc").select(*GOLD_COLUMNS)
 
 
+def profile_history(silver: DataFrame) -> DataFrame:
+    """Every account's profile as it stood at the end of each ledger day on which it sent something.
+
+    A profile holds from ``valid_from`` to ``valid_to`` (days; NULL while it is the latest).
+    The day's measures are added up first; running sums over them give the
+    profiles, so an account costs one row per day, however many transactions it
+    has.  Rows without a step belong to no day and are left out.
+    """
+    timed = silver.filter(F.col("step").isNotNull()).withColumn("valid_from", step_day(F.col("step")))
+    parts = profile_parts(timed, "valid_from")
+    days = Window.partitionBy("account_id").orderBy("valid_from")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = parts.select(
+        "account_id",
+        "valid_from",
+        (F.lead("valid_from").over(days) - 1).cast("int").alias("valid_to"),
+        F.sum("total_transactions").over(so_far).alias("total_transactions"),
+        F.sum("high_risk_tx_count").over(so_far).alias("high_risk_tx_count"),
+        F.max("has_prior_system_flags").over(so_far).alias("has_prior_system_flags"),
+        *[c.alias(name) for prefix in ("vol", "disc") for name, c in running_parts(prefix, so_far).items()],
+    )
+    return running.select(
+        "account_id",
+        "valid_from",
+        "valid_to",
+        "total_transactions",
+        finish_sum("vol").alias("total_volume_moved"),
+        finish_mean("vol").alias("avg_tx_size"),
+        "high_risk_tx_count",
+        finish_sum("disc").alias("total_discrepancy_amount"),
+        "has_prior_system_flags",
+    )
+
+
 def severity_of(total_discrepancy: Column) -> Column:
     """SEVERE above zero (NaN included), CLEAR at zero, UNKNOWN when NULL."""
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, profiles
@@ -30,11 +30,6 @@ def medallion_pipeline(spark: SparkSession, csv_path: str, namespace: str, as_of
     return medallion_refresh(landing.read_landing_lines(spark, csv_path), namespace, as_of)
 
 
-def step_day(step: Column) -> Column:
-    """The ledger day of a step (steps 1-24 are day 1); NULL for a NULL step."""
-    return (F.floor((step - 1) / 24) + 1).cast("int")
-
-
 class IncrementalLedger:
     """Silver and gold kept current one landing file at a time.
 
@@ -97,7 +92,7 @@ class IncrementalLedger:
         Merging the same rows again changes nothing, so a replayed batch is harmless.
         """
         spark = self.spark
-        rows = cleaning.dedup_transactions(cleaned).withColumn("step_day", step_day(F.col("step")))
+        rows = cleaning.dedup_transactions(cleaned).withColumn("step_day", profiles.step_day(F.col("step")))
         staged = self._path(f"staging/{uuid.uuid4().hex}")
         rows.write.parquet(staged)
         rows = spark.read.parquet(staged)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, ledger_stats
-from ledgerlens.plans.medallion import IncrementalLedger, step_day
+from ledgerlens.operators.profiles import step_day
+from ledgerlens.plans.medallion import IncrementalLedger
 from ledgerlens.schemas import SILVER_COLUMNS
 from ledgerlens.sources import landing
 from ledgerlens.streaming.state import BatchState, batch_output
