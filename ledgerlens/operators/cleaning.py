@@ -14,8 +14,8 @@ from ledgerlens.functions.text import normalize_text
 from ledgerlens.schemas import DEDUP_KEYS, HIGH_RISK_TYPES, SILVER_COLUMNS, SILVER_RENAMES
 
 
-def standardize_columns(bronze: DataFrame) -> DataFrame:
-    """Select the 11 bronze columns under silver names; trims ids, normalizes the type.
+def standardize_columns(bronze: DataFrame, *also: str) -> DataFrame:
+    """Select the 11 bronze columns under silver names, and those in ``also``; trims ids, normalizes the type.
 
     ``trim`` removes only the space U+0020; tabs and other white space stay.
     """
@@ -27,7 +27,7 @@ def standardize_columns(bronze: DataFrame) -> DataFrame:
         elif dst in ("originator_id", "beneficiary_id"):
             c = normalize_text(c)
         exprs.append(c.alias(dst))
-    return bronze.select(*exprs)
+    return bronze.select(*exprs, *also)
 
 
 def integrity_ok(amount: Column, originator: Column, beneficiary: Column) -> Column:
@@ -104,9 +104,9 @@ def dedup_transactions(df: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
     )
 
 
-def clean_rows(bronze: DataFrame, as_of=None) -> DataFrame:
-    """Normalized, filtered and enriched rows, before the dedup."""
-    return enrich(integrity_filter(standardize_columns(bronze)), as_of)
+def clean_rows(bronze: DataFrame, as_of=None, *also: str) -> DataFrame:
+    """Normalized, filtered and enriched rows, before the dedup, with the bronze columns in ``also``."""
+    return enrich(integrity_filter(standardize_columns(bronze, *also)), as_of)
 
 
 def silver_transform(bronze: DataFrame, as_of=None) -> DataFrame:

@@ -1,9 +1,10 @@
 """CSV landing files, as lines, to typed bronze rows.
 
-Landing files are read as lines ``(file_name, line_no, line)``; the parse is
+Landing files are read as lines ``(file_name, line)``; the parse is
 a pure per-line projection (no shuffle), so it runs wherever the lines are.
-Line 1 of each file is a header and is skipped (its names are ignored;
-columns are taken by position).  Empty lines are skipped and a trailing
+Columns are taken by position.  Headers are skipped: line 1 of each file where lines
+have a ``line_no``, else the lines that hold the column names.  So files are
+read in splits, and a large one is shared by many tasks.  Empty lines are skipped and a trailing
 carriage return is part of the line break.  Fields split on commas and a
 field wrapped in double quotes loses them.  Unparsable numeric cells become
 NULL, never an error; :func:`validation_report` says which and why.
@@ -44,24 +45,32 @@ def csv_scan_typed(spark: SparkSession, path: str, schema=BRONZE, mode: str = "P
 
 
 def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the CSV files under ``path``, numbered from 1 within each file."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value"
-    )
-    return files.select(
-        "file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    """Lines of the CSV files under ``path`` (``file_name, line``), in no particular order."""
+    return file_lines(spark.read.option("lineSep", "\n").text(path))
+
+
+def file_lines(text: DataFrame) -> DataFrame:
+    """Rows of Spark's text source, batch or stream, as landing lines."""
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def is_header(line: Column) -> Column:
+    """Whether a line holds the column names, in any case, also after a byte-order mark."""
+    names = ",".join(BRONZE.fieldNames()).lower()
+    return F.lower(F.regexp_replace(line, "^\ufeff|\r$", "")) == names
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their fields: headers and empty lines removed, quotes stripped."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     fields = F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(f, '^"(.*)"$', "$1"))
+    place = [c for c in ("file_name", "line_no") if c in lines.columns]
+    header = F.col("line_no") == 1 if "line_no" in place else is_header(F.col("line"))
     return (
-        lines.filter(F.col("line_no") != 1)
+        lines.filter(~header)
         .withColumn("_text", text)
         .filter(F.col("_text") != "")
-        .select("file_name", "line_no", fields.alias("fields"))
+        .select(*place, fields.alias("fields"))
     )
 
 
@@ -103,13 +112,13 @@ def parse_bronze(lines: DataFrame) -> DataFrame:
 
 
 def parse_bronze_with_source(lines: DataFrame) -> DataFrame:
-    """As :func:`parse_bronze`, keeping ``file_name`` and ``line_no``."""
+    """As :func:`parse_bronze`, keeping ``file_name``."""
     d = data_lines(lines)
-    return d.select("file_name", "line_no", *[_typed(i, f) for i, f in enumerate(BRONZE.fields)])
+    return d.select("file_name", *[_typed(i, f) for i, f in enumerate(BRONZE.fields)])
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
-    """Data lines that do not fit the schema: wrong field count or unparsable numeric cells."""
+    """Data lines that do not fit the schema: wrong field count or unparsable numeric cells.  Lines need a ``line_no``."""
     d = data_lines(lines)
     bad = []
     for i, f in enumerate(BRONZE.fields):

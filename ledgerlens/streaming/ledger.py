@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, ledger_stats
@@ -10,28 +10,17 @@ from ledgerlens.operators.profiles import step_day
 from ledgerlens.plans.medallion import IncrementalLedger
 from ledgerlens.schemas import SILVER_COLUMNS
 from ledgerlens.sources import landing
-from ledgerlens.streaming.state import BatchState, batch_output
 
 # A step is final once rows this many steps later have arrived (four days of hours).
 FINAL_AFTER_STEPS = 96
 
-
-def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 4) -> DataFrame:
-    """Landing CSV files under ``path`` as a stream of whole files, oldest first."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(path)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
-    )
+LATE_COLUMNS = ["file_name", "newest_step", "step", "tx_type", "amount", "originator_id", "beneficiary_id"]
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Whole files (file_name, value) to numbered lines (file_name, line_no, line)."""
-    return files.select(
-        "file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 4) -> DataFrame:
+    """Lines of the landing CSV files under ``path``, oldest file first."""
+    text = spark.readStream.format("text").options(lineSep="\n", maxFilesPerTrigger=files_per_batch, recursiveFileLookup="true")
+    return landing.file_lines(text.load(path))
 
 
 class LedgerStream:
@@ -42,6 +31,11 @@ class LedgerStream:
     (:class:`IncrementalLedger`).  With ``totals`` on, rows of steps that are
     already final go to a side output, and per-step totals of the touched
     steps are recomputed from silver.
+
+    A row is late when its step is at least ``FINAL_AFTER_STEPS`` below the newest
+    step in the files before its own, in order of file names.  So it doesn't matter
+    how files fall into batches.  The newest step of every file is itself an output table, written per batch.  A
+    batch that runs again after a failure writes the same rows to the same place.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=None, totals: bool = False):
@@ -50,25 +44,23 @@ class LedgerStream:
         self.as_of = as_of
         self.totals = totals
         self.ledger = IncrementalLedger(spark, f"{self.root}/ledger", as_of)
-        self.state = BatchState(spark, f"{self.root}/state")
-
-    def process(self, files: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        bronze = landing.parse_bronze(file_lines(files))
-        bronze_path = batch_output(self.root, "bronze", batch_id)
-        bronze.write.mode("overwrite").parquet(bronze_path)
-        cleaned = cleaning.clean_rows(spark.read.parquet(bronze_path), self.as_of).select(*SILVER_COLUMNS)
+
+    def _output(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write one batch's rows of an output table, replacing what a failed attempt left; returns the rows written."""
+        path = f"{self.root}/{name}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        bronze = self._output(landing.parse_bronze_with_source(lines), "bronze", batch_id)
+        cleaned = cleaning.clean_rows(bronze, self.as_of, "file_name")
         if not self.totals:
-            self.ledger.apply_rows(cleaned)
+            self.ledger.apply_rows(cleaned.select(*SILVER_COLUMNS))
             return
-        base = self.state.base(batch_id)
-        prev = self.state.read(base, "max_step", "max_step int").collect()
-        max_prev = prev[0].max_step if prev else None
-        if max_prev is not None:
-            final = F.col("step").isNotNull() & (F.col("step") + FINAL_AFTER_STEPS <= F.lit(max_prev))
-            cleaned.filter(final).write.mode("overwrite").parquet(batch_output(self.root, "final_step_rows", batch_id))
-            cleaned = cleaned.filter(~final)
-        days = self.ledger.apply_rows(cleaned)
+        rows = self._with_newest_step(cleaned, batch_id)
+        late = F.coalesce(F.col("step") <= F.col("newest_step") - FINAL_AFTER_STEPS, F.lit(False))
+        self._output(rows.filter(late).select(*LATE_COLUMNS), "late_rows", batch_id)
+        days = self.ledger.apply_rows(rows.filter(~late).select(*SILVER_COLUMNS))
         if days:
             totals = ledger_stats.hourly_ledger_totals(self.ledger.silver_days(days))
             (
@@ -78,16 +70,21 @@ class LedgerStream:
                 .partitionBy("step_day")
                 .parquet(f"{self.root}/step_totals")
             )
-        batch_max = cleaned.agg(F.max("step")).collect()[0][0]
-        new_max = max([m for m in (max_prev, batch_max) if m is not None], default=None)
-        version = self.state.new_version()
-        spark.createDataFrame([(new_max,)], "max_step int").write.parquet(f"{version}/max_step")
-        self.state.commit(batch_id, base, version)
 
-    def run(self, files: DataFrame) -> None:
+    def _with_newest_step(self, cleaned: DataFrame, batch_id: int) -> DataFrame:
+        """``cleaned`` with ``newest_step``, the highest step in the files before the row's own (NULL in the first)."""
+        files = self._output(cleaned.groupBy("file_name").agg(F.max("step").alias("own")), "file_steps", batch_id)
+        done = self.spark.read.schema("file_name string, own int, batch_id long").parquet(f"{self.root}/file_steps")
+        before = done.filter(F.col("batch_id") < batch_id).agg(F.max("own")).first()[0]
+        # A batch has few files, so one task can go through them in order.
+        earlier = F.max("own").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
+        newest = files.select("file_name", F.greatest(earlier, F.lit(before).cast("int")).alias("newest_step"))
+        return cleaned.join(F.broadcast(newest), "file_name")
+
+    def run(self, lines: DataFrame) -> None:
         """Run the stream over everything available now, then stop."""
         query = (
-            files.writeStream.foreachBatch(self.process)
+            lines.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(availableNow=True)
             .start()
@@ -96,3 +93,7 @@ class LedgerStream:
 
     def step_totals(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/step_totals").drop("step_day")
+
+    def late_rows(self) -> DataFrame:
+        """Rows that came too late for their step's totals, with the step that had made them final."""
+        return self.spark.read.parquet(f"{self.root}/late_rows").drop("batch_id")

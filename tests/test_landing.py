@@ -53,7 +53,7 @@ def test_landing_files_end_to_end(spark, tmp_path):
     folder.mkdir()
     (folder / "drop-000.csv").write_text(EDGE_CSV + "\n", encoding="utf-8")
     lines = landing.read_landing_lines(spark, str(folder))
-    assert [r.line_no for r in lines.orderBy("line_no").collect()][:2] == [1, 2]
+    assert lines.count() == 12
     assert landing.parse_bronze(lines).count() == 11
     scanned = landing.csv_scan_typed(spark, str(folder))
     assert scanned.count() == 11 and scanned.filter("step IS NULL").count() == 1
