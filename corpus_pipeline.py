@@ -8,7 +8,9 @@ a failure repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import remove_passages
@@ -20,6 +22,17 @@ from ledgerlens.llm.pseudonyms import pseudonymise, session_key
 from ledgerlens.session import fresh_path, read_table
 
 
+#: Columns that stages read and change.
+WORKED_ON = ["doc_id", "text", "lang"]
+
+
+def _others_untouched(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` on the columns ``WORKED_ON``; all others come through as they are, whatever their names."""
+    others = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c not in WORKED_ON])
+    done = work(docs.select(*WORKED_ON, others.alias("others")))
+    return done.select(*[F.col(c) if c in WORKED_ON else F.col(f"others.`{c}`").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; the others get the predicted language where they name none.
 
@@ -28,31 +41,40 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     profiles = learn_profiles(docs)
     if not profiles:
         return docs
-    judged = identify(docs, profiles).filter(F.col("lang_pred") != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return identify(rows, profiles).filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return _others_untouched(docs, judge)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group that shares 80 % of its five-word shingles.
 
-    Repeated rows of one id count as copies too.  Documents without an id stay.
+    Of several rows with one id, the one with the first text by its bytes stays.  Documents without an id stay.
     """
     groups = near_duplicates(docs.filter("doc_id is not null"))
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.filter("doc_id is null")
-    ).select(*docs.columns)
+
+    def first_row(rows: DataFrame) -> DataFrame:
+        copies = Window.partitionBy("doc_id").orderBy("text")
+        return rows.withColumn("copy", F.row_number().over(copies)).filter("copy = 1")
+
+    unique = _others_untouched(docs.join(kept.distinct(), "doc_id", "left_semi"), first_row)
+    return unique.unionByName(docs.filter("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts, and drop documents that mostly consist of them."""
-    clean = remove_passages(docs, read_table(spark, data_dir, "benchmark"))
+    items = read_table(spark, data_dir, "benchmark")
+    clean = _others_untouched(docs, lambda rows: remove_passages(rows, items))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by pseudonyms of the same format."""
-    private = pseudonymise(docs, session_key(spark)).select(*docs.columns)
+    key = session_key(spark)
+    private = _others_untouched(docs, lambda rows: pseudonymise(rows, key))
     return private.withColumn("n_chars", F.length("text").cast("long"))
 
 

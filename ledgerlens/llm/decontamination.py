@@ -188,7 +188,8 @@ def _scan(docs: DataFrame, automaton: ItemAutomaton) -> DataFrame:
             rows = [row for part in steps([batch], "text", STEP_BYTES) for row in _hits(part, shared.value)]
             yield pa.array(rows, pa.struct(_FIELDS))
 
-    return docs.withColumn("_found", scan("text", "_hits", "passage_items")).withColumns(
+    # Spark would scan every text again for a filter on the result, but for calls that it must not repeat.
+    return docs.withColumn("_found", scan.asNondeterministic()("text", "_hits", "passage_items")).withColumns(
         {
             "n_words": F.col("_found.n_words"),
             "_hits": F.col("_found.hits"),

@@ -118,7 +118,8 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text
                 [pa.array(names[best], pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"]
             )
 
-    return docs.withColumn("_judged", judge(F.col(text))).withColumns(
+    # Spark would judge every text again for a filter on the result, but for calls that it must not repeat.
+    return docs.withColumn("_judged", judge.asNondeterministic()(F.col(text))).withColumns(
         {"lang_pred": F.col("_judged.lang_pred"), "score": F.col("_judged.score")}
     ).drop("_judged")
 

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerlens.llm.language import identify, learn_profiles
 from ledgerlens.llm.pseudonyms import Pseudonymiser, pseudonymise
@@ -98,3 +100,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, corpus, small_d
         assert out.columns == docs.columns, name
         assert out.count() >= 60, name
         assert stage(spark, docs.limit(0), small_dir).count() == 0
+
+
+def test_pipeline_stages_leave_other_columns_alone(spark, corpus, small_dir):
+    own = {name: F.col("doc_id") / 7 for name in ("score", "lang_pred", "n_words", "_hits", "passages", "passage_items", "n_replaced", "copy", "others", "a.b")}
+    docs = corpus.withColumns(own)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, small_dir)
+        assert out.columns == docs.columns, name
+        wrong = " or ".join(f"`{c}` != doc_id / 7" for c in own)
+        assert out.count() >= 60 and out.filter(wrong).count() == 0, name
