@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import text as tx
-from ledgerlens.jobs.ledger import NAMESPACE, gold, silver
+from ledgerlens.jobs.landing import lines
+from ledgerlens.jobs.ledger import DEFAULT_AS_OF, NAMESPACE, gold, silver
 from ledgerlens.operators import conversations as conv
+from ledgerlens.operators import scorecard
 from ledgerlens.plans import audit
+from ledgerlens.plans.medallion import medallion_refresh
 from ledgerlens.session import read_table
 from ledgerlens.sources.tables import write_and_read
 
@@ -106,6 +109,27 @@ def audit_batch(
     return write_and_read(found, namespace, "audit_findings")
 
 
+def audit_from_stored_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Refresh the ledger tables from the landing files, then audit every conversation against the stored ones.
+
+    After the refresh, ledger data comes only from the tables ``ledger_silver`` and ``ledger_gold`` of ``namespace``;
+    :func:`audit_batch` with their names audits again without a refresh, and a missing table is an error.
+    """
+    medallion_refresh(lines(spark, data_dir), namespace, DEFAULT_AS_OF)
+    return audit_batch(spark, data_dir, namespace, f"{namespace}.ledger_silver", f"{namespace}.ledger_gold")
+
+
+def draft_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money figures in the agent's drafts, and how many of them gold profiles support."""
+    return scorecard.draft_fact_check(messages(spark, data_dir), gold(spark, data_dir))
+
+
+def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the audit agent worked in each conversation."""
+    calls = read_table(spark, data_dir, "lookup_calls")
+    return scorecard.agent_scorecard(messages(spark, data_dir), calls, terms(spark, data_dir), gold(spark, data_dir))
+
+
 def audit_one_request(
     spark: SparkSession,
     data_dir: str,

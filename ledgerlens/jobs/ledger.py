@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.keyed_hash import hmac_sha256
 from ledgerlens.operators import approx, cleaning, ledger_stats, profiles
 from ledgerlens.session import read_table
 from ledgerlens.sources.tables import table_scan, write_and_read
@@ -13,6 +16,9 @@ from ledgerlens.sources.tables import table_scan, write_and_read
 DEFAULT_AS_OF = "2024-04-01T00:00:00Z"
 NAMESPACE = "ledger_audit"
 
+# Session setting that holds the secret of exported pseudonyms.
+EXPORT_SECRET = "spark.ledgerlens.exportSecret"
+
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw ledger, as bronze."""
@@ -96,6 +102,23 @@ def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_history(silver(spark, data_dir))
 
 
+def pseudonymous_ledger_export(spark: SparkSession, data_dir: str, secret: str | None = None, namespace=NAMESPACE) -> DataFrame:
+    """The silver ledger for outside analysts, with a keyed hash in place of every account id, written as a table.
+
+    Equal ids get equal pseudonyms in both columns, so joins and groups still
+    work.  The secret comes from the session's ``spark.ledgerlens.exportSecret`` if none is
+    given; where that is unset too, a random one is made and set there for the rest of the session.
+    """
+    secret = secret or spark.conf.get(EXPORT_SECRET, None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set(EXPORT_SECRET, secret)
+    names = {"originator_id": "sender", "beneficiary_id": "receiver"}
+    rows = silver(spark, data_dir).drop("ingested_at")
+    columns = [hmac_sha256(secret, F.col(c)).alias(names[c]) if c in names else F.col(c) for c in rows.columns]
+    return write_and_read(rows.select(*columns), namespace, "ledger_export")
+
+
 def ledger_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every gold profile SEVERE, CLEAR or UNKNOWN."""
     return profiles.ledger_severity(gold(spark, data_dir))
