@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
-Each stream runs its work in ``foreachBatch``: a micro-batch is processed
-with the batch operators of this package, and its state and outputs are
-written under the batch id.  A batch that is replayed after a failure
-reads the state the batch started from and rewrites its own outputs, so a
-restart neither loses nor doubles results.
+What a rule remembers per key is kept in Spark's state store.  Work that needs
+whole tables runs in ``foreachBatch`` with the batch operators of this package and
+writes its outputs under the batch id.  A batch that is replayed after a failure
+rewrites its own outputs, so a restart neither loses nor doubles results.
 """

@@ -1,27 +1,30 @@
-"""Lookup calls as a stream: rate limit and outage alerts decided in event-time order.
+"""Lookup calls as a stream: rate limit, outage alerts and statuses decided in event-time order.
 
 Calls arrive in ``received_at`` order but are judged in ``called_at`` order.
 A call is *late* when its ``called_at`` is more than the allowed lateness
 before the greatest ``called_at`` of the calls received before it; late
 calls go to a side output and change no state.  Every other call is held
-until no call that precedes it can still arrive - that is, until its
-``called_at`` is below the greatest ``called_at`` seen minus the lateness -
-and is then decided exactly as the batch rule decides it, seeded with the
-state left by the calls decided before.  Each decision is emitted once.
-
-State per batch: ids seen at the current arrival frontier (for copies),
-the greatest ``called_at`` seen, the calls still held, and the rule's own
-carry (admitted times per key, or the open failure run per service).
+until no call that precedes it can still arrive, and is then decided exactly as the
+batch rule decides it.  Each decision is emitted once.
+
+The first step splits arriving calls into tables of late and timely ones, one folder per batch.
+Rules with one state per key then run over the timely calls as a stateful stream:
+Spark keeps held calls and the rule's memory in its state store, and the watermark releases them.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators import calls as ops
+from ledgerlens.operators.guarded import guarded_replay, prepare_calls
 from ledgerlens.operators.sequences import running_aggregate
-from ledgerlens.streaming.state import BatchState, batch_output
 
 LATENESS_SECONDS = 7 * 3600
 
@@ -29,6 +32,7 @@ CALL_SCHEMA = (
     "call_id long, called_at timestamp, received_at timestamp, conv_id long, service string, "
     "tool string, account_id string, row_limit string, ok boolean, latency_ms int"
 )
+_COLUMNS = [c.split()[0] for c in CALL_SCHEMA.split(", ")]
 
 
 def call_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -49,66 +53,42 @@ def mark_late(batch: DataFrame, prior_max, lateness_seconds: int) -> DataFrame:
 
 
 class CallStream:
-    """Shared frame of the call streams; subclasses decide the ready calls."""
+    """Shared frame of the call streams: sorts out late calls and runs the stream.
+
+    Every table is written in one folder per batch.  A batch that runs again after
+    a failure reads only what earlier batches wrote, and writes the same rows to the same place.
+    """
 
     output = "decisions"
 
     def __init__(self, spark: SparkSession, root: str, lateness_seconds: int = LATENESS_SECONDS):
-        self.frontier_us = None
         self.spark = spark
         self.root = root.rstrip("/")
         self.lateness = lateness_seconds
-        self.state = BatchState(spark, f"{self.root}/state")
 
-    # -- rule-specific parts -------------------------------------------------
-    carry_schema = ""
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = f"{self.root}/{name}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _newest(self, batch_id: int | None = None) -> tuple[int | None, int]:
+        """Greatest ``called_at`` in microseconds that batches before this one have seen, and the number of the next batch."""
+        folders = self.spark.read.schema("newest long, batch_id int").option("ignoreMissingFiles", "true")
+        if batch_id == 0:
+            return None, 0
+        rows = folders.parquet(f"{self.root}/arrivals")
+        before = rows if batch_id is None else rows.filter(F.col("batch_id") < batch_id)
+        newest, last = before.agg(F.max("newest"), F.max("batch_id")).first()
+        return newest, (-1 if last is None else last) + 1
 
-    def decide(self, ready: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
-        raise NotImplementedError
-
-    # -- frame ---------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        base = self.state.base(batch_id)
-        seen = self.state.read(base, "seen", "call_id long, received_at timestamp")
-        meta = self.state.read(base, "meta", "max_ct long, max_received timestamp").collect()
-        prior_max = meta[0].max_ct if meta else None
-        held = self.state.read(base, "held", CALL_SCHEMA)
-        carry = self.state.read(base, "carry", self.carry_schema)
-
-        fresh = batch.dropDuplicates(["call_id"]).join(seen.select("call_id"), "call_id", "left_anti")
-        marked_path = batch_output(self.root, "marked", batch_id)
-        mark_late(fresh, prior_max, self.lateness).write.mode("overwrite").parquet(marked_path)
-        marked = spark.read.parquet(marked_path)
-        marked.filter("late").select(*[c.split()[0] for c in CALL_SCHEMA.split(", ")]).write.mode(
-            "overwrite"
-        ).parquet(batch_output(self.root, "late", batch_id))
-
-        stats = marked.agg(F.max("_ct").alias("m"), F.max("received_at").alias("r")).collect()[0]
-        new_max = max([m for m in (prior_max, stats.m) if m is not None], default=None)
-        max_received = stats.r if stats.r is not None else (meta[0].max_received if meta else None)
-        pending = held.unionByName(marked.filter(~F.col("late")).select(*held.columns))
-        self.frontier_us = None if new_max is None else new_max - self.lateness * 1_000_000
-        if new_max is None:
-            ready, keep = pending.limit(0), pending
-        else:
-            frontier = F.lit(new_max - self.lateness * 1_000_000)
-            is_ready = F.unix_micros("called_at") < frontier
-            ready, keep = pending.filter(is_ready), pending.filter(~is_ready)
-        decided, new_carry = self.decide(ready, carry)
-
-        version = self.state.new_version()
-        decided.write.mode("overwrite").parquet(batch_output(self.root, self.output, batch_id))
-        keep.write.parquet(f"{version}/held")
-        new_carry.write.parquet(f"{version}/carry")
-        frontier_ids = fresh.select("call_id", "received_at").unionByName(seen)
-        if max_received is not None:
-            frontier_ids = frontier_ids.filter(F.col("received_at") >= F.lit(max_received))
-        frontier_ids.write.parquet(f"{version}/seen")
-        spark.createDataFrame([(new_max, max_received)], "max_ct long, max_received timestamp").write.parquet(
-            f"{version}/meta"
-        )
-        self.state.commit(batch_id, base, version)
+        """Split one batch into late and timely calls."""
+        prior, _ = self._newest(batch_id)
+        marked = self._write(mark_late(batch.distinct(), prior, self.lateness), "marked", batch_id)
+        self._write(marked.filter("late").select(*_COLUMNS), "late", batch_id)
+        self._write(marked.filter("not late").select(*_COLUMNS), "timely", batch_id)
+        newest = marked.agg(F.greatest(F.max("_ct"), F.lit(prior)).alias("newest"))
+        self._write(newest, "arrivals", batch_id)
 
     def run(self, calls: DataFrame) -> None:
         """Process everything available now, then stop."""
@@ -120,159 +100,217 @@ class CallStream:
             .awaitTermination()
         )
 
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}").drop("batch_id")
+
+    def decisions(self) -> DataFrame:
+        return self._table(self.output)
+
+    def late_calls(self) -> DataFrame:
+        """Calls that came too late to be decided, once each."""
+        return self._table("late").distinct()
+
+
+#: A rule takes what it remembers of a key and its next calls in order, as (time in microseconds, call id, ok);
+#: it returns what to remember, and the output values of calls that it has something to say about.
+Rule = Callable[[list, list[tuple[int, int, bool]]], tuple[list, list[tuple]]]
+
+
+def held_until_final(rule: Rule, columns: list[str]):
+    """A stateful group function that holds a key's calls until the watermark has passed them, then applies ``rule``.
+
+    The state is one JSON text: what the rule remembers, and the held calls by their ids, so that copies count once.
+    """
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory, held = json.loads(state.get[0]) if state.exists else ([], {})
+        for frame in frames:
+            calls = frame[frame["call_id"].notna()]
+            held.update({str(int(i)): (t, bool(ok)) for i, t, ok in zip(calls["call_id"], calls["micros"].tolist(), calls["ok"], strict=True)})
+        final = state.getCurrentWatermarkMs() * 1000
+        ready = sorted((t, int(i), ok) for i, (t, ok) in held.items() if t <= final)
+        held = {i: own for i, own in held.items() if own[0] > final}
+        memory, rows = rule(memory, ready)
+        if held or memory:
+            state.update((json.dumps([memory, held]),))
+            if held:
+                state.setTimeoutTimestamp(min(t for t, _ in held.values()) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        out = pd.DataFrame(rows, columns=columns)
+        out.insert(0, "key", key[0])
+        yield out
+
+    return step
+
+
+class KeyedCallStream(CallStream):
+    """A rule with one state per key, which Spark's state store keeps."""
+
+    key = ""
+    columns: dict[str, str] = {}
+
+    def rule(self) -> Rule:
+        raise NotImplementedError
+
+    def key_column(self):
+        return F.col(self.key)
+
+    def run(self, calls: DataFrame) -> None:
+        super().run(calls)
+        self._decide()
+
+    def _decide(self) -> None:
+        """Run the rule over the timely calls that it has not seen, and stop."""
+        timely = self.spark.readStream.schema(CALL_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/timely")
+        # The watermark drops calls as old as itself, and no timely call may be: hence the extra second.
+        keyed = timely.withWatermark("called_at", f"{self.lateness + 1} seconds").select(
+            self.key_column().alias("key"), "called_at", F.unix_micros("called_at").alias("micros"), "call_id", "ok"
+        )
+        schema = ", ".join(f"{name} {kind}" for name, kind in {"key": "string", **self.columns}.items())
+        decided = keyed.groupBy("key").applyInPandasWithState(
+            held_until_final(self.rule(), list(self.columns)), schema, "state string", "append", GroupStateTimeout.EventTimeTimeout
+        )
+        (
+            decided.select(F.col("key").alias(self.key), F.timestamp_micros("micros").alias("called_at"), "*")
+            .drop("key", "micros")
+            .writeStream.format("parquet")
+            .option("path", f"{self.root}/{self.output}")
+            .option("checkpointLocation", f"{self.root}/decided")
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
+
     def drain(self) -> None:
         """Decide the calls still held, for when no earlier call is expected any more.
 
         The stream can go on afterwards.  Calls made before the last one decided
         here then count as late, since they can no longer be decided in order.
+        A row without a call moves the watermark past all held calls.
         """
-        self.frontier_us = None
-        base = self.state.current()
-        held = self.state.read(base, "held", CALL_SCHEMA)
-        if held.isEmpty():
+        last = self._table("timely").filter("call_id is not null").agg(F.max(F.unix_micros("called_at"))).first()[0]
+        if last is None:
             return
-        decided, carry = self.decide(held, self.state.read(base, "carry", self.carry_schema))
-        output = batch_output(self.root, self.output, f"{self.state.last_batch()}-drained")
-        decided.write.mode("overwrite").parquet(output)
-        version = self.state.new_version()
-        held.limit(0).write.parquet(f"{version}/held")
-        carry.write.parquet(f"{version}/carry")
-        self.state.read(base, "seen", "call_id long, received_at timestamp").write.parquet(f"{version}/seen")
-        meta = self.state.read(base, "meta", "max_ct long, max_received timestamp")
-        last = held.agg(F.max(F.unix_micros("called_at"))).first()[0]
-        meta.withColumn("max_ct", F.lit(last + self.lateness * 1_000_000)).write.parquet(f"{version}/meta")
-        self.state.amend(version)
+        _, number = self._newest()
+        end = last + self.lateness * 1_000_000
+        empty = self.spark.createDataFrame([(None,) * len(_COLUMNS)], CALL_SCHEMA)
+        marker = empty.withColumn("called_at", F.timestamp_micros(F.lit(end + 1_001_000)))
+        newest = self.spark.createDataFrame([(end + 2000,)], "newest long")
+        for name, row in (("timely", marker), ("arrivals", newest)):
+            row.coalesce(1).write.mode("append").parquet(f"{self.root}/{name}/batch_id={number - 1}")
+        self._decide()
 
-    def decisions(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{self.output}").drop("batch_id")
 
-    def late_calls(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/late").drop("batch_id")
+class RateLimitStream(KeyedCallStream):
+    """The per-account sliding-window limit; it remembers the last admitted times of each key."""
 
-
-class RateLimitStream(CallStream):
-    """The per-key sliding-window limit; carry is the last admitted times per key."""
-
-    carry_schema = "account_key string, called_at timestamp"
+    key = "account_key"
+    columns = {"call_id": "long", "micros": "long", "limited": "boolean"}
 
     def __init__(self, spark, root, max_calls=ops.MAX_CALLS, time_window=ops.TIME_WINDOW_SECONDS, **kw):
         super().__init__(spark, root, **kw)
         self.max_calls = max_calls
         self.time_window = time_window
 
-    def decide(self, ready, carry):
-        decided = ops.rate_limit(ready, self.max_calls, self.time_window, seed_admitted=carry)
-        admitted = decided.filter(~F.col("limited")).select("account_key", "called_at")
-        # Keep the newest max_calls admitted times per key; older ones can never count again.
-        w = Window.partitionBy("account_key").orderBy(F.col("called_at").desc())
-        new_carry = (
-            carry.unionByName(admitted)
-            .withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= self.max_calls)
-            .drop("_r")
-        )
-        if self.frontier_us is not None:
-            # Calls still to come are at or after the frontier; older admits have expired.
-            horizon = self.frontier_us - self.time_window * 1_000_000
-            new_carry = new_carry.filter(F.unix_micros("called_at") > F.lit(horizon))
-        return decided, new_carry
+    def key_column(self):
+        return ops.account_key(F.col("account_id"))
 
+    def rule(self) -> Rule:
+        most, window = self.max_calls, self.time_window * 1_000_000
 
-class FailureStreakStream(CallStream):
-    """Outage alerts; carry is the open failure run per service."""
+        def limit(admitted, calls):
+            rows = []
+            for t, call_id, _ in calls:
+                admitted = [x for x in admitted if t - x < window]
+                limited = len(admitted) >= most
+                admitted += [] if limited else [t]
+                rows.append((call_id, t, limited))
+            return admitted, rows
+
+        return limit
+
+    def decisions(self) -> DataFrame:
+        return super().decisions().select("call_id", "account_key", "called_at", "limited")
+
+
+class FailureStreakStream(KeyedCallStream):
+    """Outage alerts; it remembers the number of consecutive failures of each service."""
 
     output = "alerts"
-    carry_schema = "service string, streak int"
+    key = "service"
+    columns = {"call_id": "long", "micros": "long", "streak": "int"}
 
     def __init__(self, spark, root, max_errors=ops.MAX_ERRORS, timeout_seconds=ops.TIMEOUT_SECONDS, **kw):
         super().__init__(spark, root, **kw)
         self.max_errors = max_errors
         self.timeout = timeout_seconds
 
-    def decide(self, ready, carry):
-        s = ops.streaks(ready, carry)
-        alerts = s.filter((F.col("_fail") == 1) & (F.col("streak") >= self.max_errors)).select(
-            "service",
-            "call_id",
-            "called_at",
-            "streak",
-            (F.col("called_at") + F.make_interval(secs=F.lit(self.timeout))).alias("open_until"),
-        )
-        last = s.groupBy("service").agg(
-            F.max_by("streak", F.struct("called_at", "call_id")).alias("streak")
-        )
-        new_carry = carry.join(last, "service", "left_anti").unionByName(last)
-        return alerts, new_carry
+    def rule(self) -> Rule:
+        least = self.max_errors
+
+        def count(memory, calls):
+            streak, rows = (memory or [0])[0], []
+            for t, call_id, ok in calls:
+                streak = 0 if ok else streak + 1
+                if streak >= least:
+                    rows.append((call_id, t, streak))
+            return [streak] if streak else [], rows
+
+        return count
+
+    def decisions(self) -> DataFrame:
+        until = (F.col("called_at") + F.make_interval(secs=F.lit(self.timeout))).alias("open_until")
+        return super().decisions().select("service", "call_id", "called_at", "streak", until)
 
 
 class GuardedLookupStream(CallStream):
     """Breaker, rate limiter and lookups over the call stream.
 
-    Ready calls are decided by the batch fixpoint
-    (:func:`ledgerlens.operators.guarded.guarded_replay`), seeded with the
-    carry: each service's errors and open-until time, and the newest
-    admitted times per account key.
+    Breaker and limiter share no key, so each batch decides the calls that have
+    become final with the batch fixpoint (:func:`ledgerlens.operators.guarded.guarded_replay`).
+    What came before is read from the stream's own tables: the last state of each
+    service's breaker, and the calls admitted within the limiter's window.
     """
 
     output = "statuses"
-    carry_schema = "kind string, key string, called_at timestamp, errors int, open_until long"
 
     def __init__(self, spark, root, gold: DataFrame, **kw):
         super().__init__(spark, root, **kw)
         self.gold = gold
 
-    def decide(self, ready, carry):
-        from ledgerlens.operators.guarded import guarded_replay, prepare_calls
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        before, _ = self._newest(batch_id)
+        now, _ = self._newest(batch_id + 1)
+        late = self.lateness * 1_000_000
+        self._decide(batch_id, None if before is None else before - late, None if now is None else now - late)
+
+    def _decide(self, batch_id: int, start: int | None, end: int | None) -> None:
+        """Decide the timely calls from ``start`` up to ``end`` (microseconds; an open ``start`` means all)."""
+        spark, made = self.spark, F.unix_micros("called_at")
+        statuses = "call_id long, service string, account_key string, called_at timestamp, status string, batch_id int"
+        timely = spark.read.schema(f"{CALL_SCHEMA}, batch_id int").parquet(f"{self.root}/timely").filter(F.col("batch_id") <= batch_id)
+        ready = timely.select(*_COLUMNS).distinct().filter(F.lit(False) if end is None else made < end)
+        breaker_seed = limiter_seed = None
+        if start is not None:
+            ready = ready.filter(made >= start)
+            decided = spark.read.schema(statuses).parquet(f"{self.root}/statuses").filter(F.col("batch_id") < batch_id)
+            admitted = decided.filter(~F.col("status").isin("CIRCUIT_OPEN", "RATE_LIMITED"))
+            limiter_seed = admitted.filter(made > start - ops.TIME_WINDOW_SECONDS * 1_000_000).select("account_key", "called_at")
+            states = spark.read.schema("service string, errors int, open_until long, batch_id int").parquet(f"{self.root}/breakers")
+            last = F.max_by(F.struct("errors", "open_until"), "batch_id").alias("s")
+            breaker_seed = states.filter(F.col("batch_id") < batch_id).groupBy("service").agg(last).select("service", "s.*")
+        base = self._write(prepare_calls(ready, self.gold), "prepared", batch_id)
+        found, breaker, _ = guarded_replay(base, limiter_seed=limiter_seed, breaker_seed=breaker_seed)
+        self._write(found, "statuses", batch_id)
+        state = F.struct(F.col("errors_after").alias("errors"), F.col("open_until_after").alias("open_until"))
+        after = breaker.join(base.select("call_id", "service", "called_at"), "call_id").groupBy("service")
+        after = after.agg(F.max_by(state, F.struct("called_at", "call_id")).alias("s")).select("service", "s.errors", "s.open_until")
+        self._write(after, "breakers", batch_id)
 
-        limiter_seed = carry.filter(F.col("kind") == "limiter").select(
-            F.col("key").alias("account_key"), "called_at"
-        )
-        breaker_seed = carry.filter(F.col("kind") == "breaker").select(
-            F.col("key").alias("service"), "errors", "open_until"
-        )
-        base = prepare_calls(ready, self.gold)
-        statuses, breaker, limited = guarded_replay(
-            base, limiter_seed=limiter_seed, breaker_seed=breaker_seed
-        )
-        admitted = (
-            statuses.filter(~F.col("status").isin("CIRCUIT_OPEN", "RATE_LIMITED"))
-            .select("account_key", "called_at")
-        )
-        w = Window.partitionBy("account_key").orderBy(F.col("called_at").desc())
-        lim = (
-            limiter_seed.unionByName(admitted)
-            .withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= ops.MAX_CALLS)
-            .drop("_r")
-        )
-        if self.frontier_us is not None:
-            horizon = self.frontier_us - ops.TIME_WINDOW_SECONDS * 1_000_000
-            lim = lim.filter(F.unix_micros("called_at") > F.lit(horizon))
-        last = (
-            breaker.join(base.select("call_id", "service", "called_at"), "call_id")
-            .groupBy("service")
-            .agg(
-                F.max_by(
-                    F.struct(F.col("errors_after").alias("errors"), F.col("open_until_after").alias("open_until")),
-                    F.struct("called_at", "call_id"),
-                ).alias("s")
-            )
-            .select("service", "s.errors", "s.open_until")
-        )
-        br = breaker_seed.join(last, "service", "left_anti").unionByName(last)
-        new_carry = lim.select(
-            F.lit("limiter").alias("kind"),
-            F.col("account_key").alias("key"),
-            "called_at",
-            F.lit(None).cast("int").alias("errors"),
-            F.lit(None).cast("long").alias("open_until"),
-        ).unionByName(
-            br.select(
-                F.lit("breaker").alias("kind"),
-                F.col("service").alias("key"),
-                F.lit(None).cast("timestamp").alias("called_at"),
-                F.col("errors").cast("int"),
-                F.col("open_until").cast("long"),
-            )
-        )
-        return statuses, new_carry
+    def drain(self) -> None:
+        """Decide the calls still held, for when no earlier call is expected any more.  The stream ends with it."""
+        newest, number = self._newest()
+        if newest is not None:
+            self._decide(number, newest - self.lateness * 1_000_000, newest + 1)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import conversations as conv
 from ledgerlens.plans import audit
-from ledgerlens.streaming.state import BatchState
 
 MESSAGE_SCHEMA = (
     "msg_id long, conv_id long, turn int, role string, text string, sent_at timestamp, review_label int"
@@ -43,14 +42,12 @@ def run_guardrail_stream(messages: DataFrame, rules: list[conv.Rule], root: str)
 class AuditStream:
     """Keeps each conversation's audit row current as messages arrive.
 
-    State: per conversation, its latest user message so far (highest turn,
-    then sent_at, then msg_id), and the audit table.  A batch recomputes the
-    audits of the conversations whose latest user message it changed; all
-    other rows stay.
+    Spark's state store holds the latest user message of each conversation (highest turn,
+    then sent_at, then msg_id).  A batch audits the conversations that got a
+    user message and adds their rows under its own number; the row of the latest batch
+    counts.  A batch that runs again after a failure replaces what it wrote.
     """
 
-    _LATEST = "conv_id long, turn int, sent_at timestamp, msg_id long, text string"
-
     def __init__(self, spark, root, rules, terms_pattern, silver: DataFrame, gold: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -58,35 +55,18 @@ class AuditStream:
         self.terms = terms_pattern
         self.silver = silver
         self.gold = gold
-        self.state = BatchState(spark, f"{self.root}/state")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        base = self.state.base(batch_id)
-        latest = self.state.read(base, "latest", self._LATEST)
-        table = self.state.read(
-            base, "audit", "conv_id long, status string, account_masked string, severity string, report string, evidence string"
-        )
-        incoming = batch.filter(F.col("role") == "user").select(*[c.split()[0] for c in self._LATEST.split(", ")])
-        s = F.struct("turn", "sent_at", "msg_id", "text")
-        merged = (
-            latest.unionByName(incoming)
-            .groupBy("conv_id")
-            .agg(F.max(s).alias("m"))
-            .select("conv_id", "m.turn", "m.sent_at", "m.msg_id", "m.text")
-        )
-        changed = merged.join(latest, ["conv_id", "turn", "sent_at", "msg_id"], "left_anti")
-        version = self.state.new_version()
-        merged.write.parquet(f"{version}/latest")
-        changed = self.spark.read.parquet(f"{version}/latest").join(changed.select("conv_id"), "conv_id", "left_semi")
-        fresh = audit.audit_requests(changed.select("conv_id", "text"), self.rules, self.terms, self.silver, self.gold)
-        table.join(changed.select("conv_id"), "conv_id", "left_anti").unionByName(fresh).write.parquet(
-            f"{version}/audit"
-        )
-        self.state.commit(batch_id, base, version)
+    def process(self, requests: DataFrame, batch_id: int) -> None:
+        """Audit the latest requests (``conv_id, text``) of the conversations that changed."""
+        audited = audit.audit_requests(requests, self.rules, self.terms, self.silver, self.gold)
+        audited.write.mode("overwrite").parquet(f"{self.root}/audits/batch_id={batch_id}")
 
     def run(self, messages: DataFrame) -> None:
+        latest = F.max(F.struct("turn", "sent_at", "msg_id", "text")).alias("m")
+        requests = messages.filter(F.col("role") == "user").groupBy("conv_id").agg(latest).select("conv_id", "m.text")
         (
-            messages.writeStream.foreachBatch(self.process)
+            requests.writeStream.foreachBatch(self.process)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(availableNow=True)
             .start()
@@ -94,4 +74,6 @@ class AuditStream:
         )
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state.current()}/audit")
+        rows = self.spark.read.parquet(f"{self.root}/audits")
+        latest = F.max_by(F.struct(*audit.AUDIT_COLUMNS), "batch_id").alias("row")
+        return rows.groupBy("conv_id").agg(latest).select("row.*")
