@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = fresh_path(spark, "candidates")
     docs.select("doc_id", "text").join(met, "doc_id", "left_semi").write.parquet(texts)
     docs = spark.read.parquet(texts)
-    links = _links(shared, classes.select("doc", "bands", "sketch"), docs, size, percent)
+    links = stage(_links(shared, classes.select("doc", "bands", "sketch"), docs, size, percent), "links")
     groups = connected_components(links)
     grouped = classes.select("set_key", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     own = grouped.select("set_key", F.coalesce("component_id", "doc").alias("component_id"))
