@@ -11,8 +11,9 @@ carries the bytes of all passages it stands for.
    so nothing has to be compared across boundaries.
 2. Each range is sorted by its leading bytes, word by word, refining ties only.
    Suffixes without an equal from another document are done.
-3. The passages of the others are compared: all but those of the smallest
-   document id are marked.
+3. Of suffixes that stand for the same bytes, all but those of the smallest
+   document id are marked whole.  The passages of the rest are compared, and
+   again all but those of the smallest id are marked.
 4. Marked bytes are removed from the documents.
 
 Leading bytes that a large part of the corpus shares (a very common line) would
@@ -41,7 +42,7 @@ LEAD = 12
 #: Bytes that one task sorts.
 RANGE_BYTES = 24 << 20
 #: Above this size, passages with equal leading bytes are spread over tasks.
-HOT_BYTES = 256 << 20
+HOT_BYTES = 64 << 20
 #: Documents whose anchors the splitters are taken from.
 SAMPLED = 2000
 
@@ -59,6 +60,25 @@ def _leading(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded[: len(data)], padded[8 : len(data) + 8] >> np.uint64(64 - 8 * (LEAD - 8))
 
 
+def _squeeze(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(raw, asbytes=True)
+
+
+def _restore(block: bytes) -> bytes:
+    return pa.decompress(memoryview(block)[8:], int.from_bytes(block[:8], "little"), "zstd", asbytes=True)
+
+
+def _later(doc: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether a smaller document id has the same pair of fingerprints."""
+    order = np.lexsort((two, one))
+    new = np.flatnonzero(np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))[: len(order)])
+    later = np.zeros(len(doc), bool)
+    if len(doc):
+        least = np.repeat(np.minimum.reduceat(doc[order], new), np.diff(np.append(new, len(doc))))
+        later[order] = doc[order] > least
+    return later
+
+
 class Suffixes:
     """Anchored suffixes of some texts: the bytes they stand for, and where those come from."""
 
@@ -91,44 +111,59 @@ class Suffixes:
         own = cls(ids[row[first]], first - offsets[row[first]], anchor[first] - first, size, data[taken])
         return own, high[anchor[first]]
 
-    def pack(self, rows: np.ndarray, at: np.ndarray) -> bytes:
-        """The given suffixes (whose bytes begin ``at``) as one compressed block."""
-        size = self.size[rows]
-        taken = np.repeat(at[rows] - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(int(size.sum()))
-        columns = [self.doc[rows].astype("<i8"), self.start[rows].astype("<i8"), self.left[rows].astype("<i4"), size.astype("<i4")]
-        raw = b"".join([len(rows).to_bytes(8, "little"), *(c.tobytes() for c in columns), self.data[taken].tobytes()])
-        return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+    def pack(self) -> bytes:
+        """All suffixes as one compressed block."""
+        numbers = np.array([self.doc, self.start, self.left, self.size], "<i8")
+        planes = np.moveaxis(numbers.view(np.uint8).reshape(4, -1, 8), 2, 1)  # all lowest bytes first: they compress better
+        return _squeeze(b"".join([len(self.doc).to_bytes(8, "little"), planes.tobytes(), self.data.tobytes()]))
 
     @classmethod
     def unpack(cls, blocks: Iterator[bytes]) -> Suffixes:
         parts = []
         for block in blocks:
-            raw = pa.decompress(block[8:], int.from_bytes(block[:8], "little"), "zstd", asbytes=True)
-            n, at, columns = int.from_bytes(raw[:8], "little"), 8, []
-            for kind in ("<i8", "<i8", "<i4", "<i4"):
-                columns.append(np.frombuffer(raw, kind, n, at).astype(np.int64))
-                at += columns[-1].size * np.dtype(kind).itemsize
-            parts.append((*columns, np.frombuffer(raw, np.uint8, offset=at)))
+            raw = _restore(block)
+            n = int.from_bytes(raw[:8], "little")
+            planes = np.frombuffer(raw, np.uint8, 32 * n, 8).reshape(4, 8, n)
+            numbers = np.ascontiguousarray(np.moveaxis(planes, 1, 2)).view("<i8")[:, :, 0]
+            parts.append((*numbers, np.frombuffer(raw, np.uint8, offset=8 + 32 * n)))
         return cls(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
     def select(self, rows: np.ndarray) -> Suffixes:
-        at = np.cumsum(self.size) - self.size
+        edges = np.append(0, np.cumsum(self.size))
+        runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.size), [None, pa.py_buffer(edges), pa.py_buffer(self.data)])
         size = self.size[rows]
-        taken = np.repeat(at[rows] - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(int(size.sum()))
-        return Suffixes(self.doc[rows], self.start[rows], self.left[rows], size, self.data[taken])
+        data = np.frombuffer(runs.take(pa.array(rows, pa.int64())).buffers()[2] or b"", np.uint8)[: int(size.sum())]
+        return Suffixes(self.doc[rows], self.start[rows], self.left[rows], size, data)
 
     def shared(self) -> tuple[Suffixes, np.ndarray]:
-        """Suffixes whose leading bytes also occur in another document, sorted by them, and where equal ones begin."""
-        if not len(self.doc):
-            return self, np.zeros(0, np.int64)
+        """Suffixes whose leading bytes also occur in another document, sorted by them, and the group of equal ones each is in."""
         at = np.cumsum(self.size) - self.size + self.left
         lead = np.zeros((len(at), 16), np.uint8)
         lead[:, :LEAD] = self.data[at[:, None] + np.arange(LEAD)]
-        order, group = multikey_sort([*lead.view(">u8").astype(np.uint64).T])
-        doc, starts = self.doc[order], np.flatnonzero(np.diff(group, prepend=-1))
-        several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
-        kept = np.repeat(several, np.diff(np.append(starts, len(doc))))
-        return self.select(order[kept]), np.flatnonzero(np.diff(group[kept], prepend=-1))
+        return self._of_several(*multikey_sort([*lead.view(">u8").astype(np.uint64).T]))
+
+    def _of_several(self, order: np.ndarray, group: np.ndarray) -> tuple[Suffixes, np.ndarray]:
+        """The suffixes in this order, without groups that lie in one document; and the groups of those left."""
+        if len(order):
+            doc, starts = self.doc[order], np.flatnonzero(np.diff(group, prepend=-1))
+            several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+            kept = np.repeat(several, np.diff(np.append(starts, len(doc))))
+            order, group = order[kept], group[kept]
+        return self.select(order), group
+
+    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
+        """128 bits that tell the suffixes' bytes apart, taken from 8 bytes at a time."""
+        at = np.cumsum(self.size) - self.size
+        one, two = (mix(self.size.astype(np.uint64) + np.uint64(f & 0xFF)) for f in _FACTORS)
+        rows, done = np.arange(len(at)), 0
+        while len(rows):
+            place = at[rows] + np.minimum(done, self.size[rows] - 8)  # the last 8 may overlap those before
+            word = self.data[place[:, None] + np.arange(8)].view("<u8")[:, 0]
+            for value, factor in ((one, _FACTORS[0]), (two, _FACTORS[1])):
+                value[rows] = mix((value[rows] ^ word) * np.uint64(factor) + np.uint64(done))
+            done += 8
+            rows = rows[self.size[rows] > done]
+        return one, two
 
     def passages(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every passage: its suffix, its place in the document, and a 128-bit fingerprint."""
@@ -141,7 +176,12 @@ class Suffixes:
 
     def repeats(self, length: int) -> Iterator[pa.Table]:
         """Spans ``doc_id, start, end`` of all passages that a smaller document id holds too."""
-        own, groups = self.shared()
+        own, group = self.shared()
+        copies = _later(own.doc, *own.fingerprints())
+        yield pa.table({"doc_id": own.doc[copies], "start": own.start[copies], "end": (own.start + own.size)[copies]})
+        rest = np.flatnonzero(~copies)
+        own, group = own._of_several(rest, group[rest])
+        groups = np.flatnonzero(np.diff(group, prepend=-1))
         ends = np.append(groups, len(own.doc))
         before = np.append(0, np.cumsum(own.size))[ends]
         first = 0
@@ -149,11 +189,7 @@ class Suffixes:
             last = max(first + 1, int(np.searchsorted(before, before[first] + _STEP, "right")) - 1)
             part = own.select(np.arange(ends[first], ends[last]))
             row, place, (one, two) = part.passages(length)
-            order = np.lexsort((two, one))
-            new = np.flatnonzero(np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)))
-            doc = part.doc[row[order]]
-            least = np.repeat(np.minimum.reduceat(doc, new), np.diff(np.append(new, len(doc))))
-            marked = np.sort(order[doc > least])
+            marked = np.flatnonzero(_later(part.doc[row], one, two))
             row, place = row[marked], place[marked]
             cut = np.append(True, (np.diff(row) != 0) | (np.diff(place) != 1))[: len(row)]
             begin = np.flatnonzero(cut)
@@ -242,10 +278,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 merged = Suffixes(*(np.concatenate([getattr(x, c) for x in own]) for c in ("doc", "start", "left", "size", "data")))
                 lead = np.concatenate(leads)
                 number = np.searchsorted(splitters, lead, "right") * int(parts) + (mix(lead) % parts).astype(np.int64)
-                at, order = np.cumsum(merged.size) - merged.size, np.argsort(number, kind="stable")
+                order = np.argsort(number, kind="stable")
                 begin = np.flatnonzero(np.diff(number[order], prepend=-1))
                 for rows in np.split(order, begin[1:]):
-                    yield {"range": int(number[rows[0]]), "block": merged.pack(rows, at)}
+                    yield {"range": int(number[rows[0]]), "block": merged.select(rows).pack()}
 
         own, leads, size = [], [], 0
         for found, lead in _suffixes(batches, length):
@@ -292,26 +328,34 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    def cut(batches):
+    def squeeze(batches):
         for batch in steps(batches, "text"):
             data, offsets = flat_text(batch["text"])
-            rows = {"kept": [], "n_bytes": [], "n_removed": [], "n_spans": []}
-            spans = batch["spans"]
+            texts = [_squeeze(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "squeezed": pa.array(texts, pa.binary())})
+
+    def cut(batches):
+        for batch in batches:
+            rows, size, done = [], 0, 0
             for i in range(batch.num_rows):
-                text = data[offsets[i] : offsets[i + 1]]
+                text = np.frombuffer(_restore(batch["squeezed"][i].as_py()), np.uint8)
                 edges = np.zeros(len(text) + 1, np.int32)
-                if spans[i].is_valid:
-                    found = spans[i].values
+                if batch["spans"][i].is_valid:
+                    found = batch["spans"][i].values
                     np.add.at(edges, found.field("start").to_numpy(), 1)
                     np.add.at(edges, found.field("end").to_numpy(), -1)
                 gone = np.cumsum(edges[:-1]) > 0
-                rows["kept"].append(text[~gone].tobytes())
-                rows["n_bytes"].append(len(text))
-                rows["n_removed"].append(int(gone.sum()))
-                rows["n_spans"].append(int(np.diff(gone.astype(np.int8), prepend=0).clip(0).sum()))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **rows})
-
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(spans, "doc_id", "left")
+                n_spans = int(np.diff(gone.astype(np.int8), prepend=0).clip(0).sum())
+                rows.append((text[~gone].tobytes(), len(text), int(gone.sum()), n_spans))
+                size += len(text)
+                if size > _STEP or i + 1 == batch.num_rows:
+                    columns = dict(zip(("kept", "n_bytes", "n_removed", "n_spans"), map(list, zip(*rows, strict=True)), strict=True))
+                    yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][done : i + 1], **columns})
+                    rows, size, done = [], 0, i + 1
+
+    # Texts travel to their spans compressed.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(squeeze, "doc_id long, squeezed binary")
+    own = texts.join(spans, "doc_id", "left")
     return own.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -59,6 +59,21 @@ def test_repeated_passages_equal_a_plain_search(corpus, texts, monkeypatch):
     assert repeated_passages.remove_repeats(corpus.limit(0)).count() == 0
 
 
+def test_copies_and_parts_of_passages_equal_a_plain_search(spark):
+    """Copies of whole texts, of parts that begin anywhere, and repeats inside one text."""
+    rng = np.random.default_rng(8)
+    letters = lambda n: rng.choice(list("abcdé "), n).tolist()
+    common, texts = letters(400), {}
+    for i in range(120):
+        a, b = np.sort(rng.integers(0, 400, 2))
+        texts[i] = "".join([*letters(rng.integers(0, 80)), *common[a:b], *letters(30), *common[a : (a + b) // 2]])
+        if i % 3 == 2:
+            texts[i] = texts[int(rng.integers(0, i))]
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    rows = repeated_passages.remove_repeats(docs).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in rows} == without_repeats(texts)
+
+
 def test_a_text_without_an_id_keeps_its_passages(spark):
     text = "a passage of more than fifty bytes that every one of the rows holds"
     docs = spark.createDataFrame([(None, text), (1, text), (2, text)], "doc_id long, text string")
