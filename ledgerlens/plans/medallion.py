@@ -31,15 +31,15 @@ def medallion_pipeline(spark: SparkSession, csv_path: str, namespace: str, as_of
 
 
 class IncrementalLedger:
-    """Silver and gold kept current one landing file at a time.
+    """Silver and gold kept current as landing files come in, one or several at a time.
 
     State lives in three folders under ``root``:
 
-    * ``silver/`` - silver rows partitioned by ledger day; a file rewrites
+    * ``silver/`` - silver rows partitioned by ledger day; a merge rewrites
       only the days it touches (dynamic partition overwrite);
     * ``parts/`` - partial gold measures per (account, day), rewritten for
       the same days;
-    * ``gold/<n>/`` - one gold version per applied file: the untouched
+    * ``gold/<n>/`` - one gold version per merge: the untouched
       accounts of the previous version plus the touched ones rebuilt from
       their parts.
 
@@ -75,16 +75,26 @@ class IncrementalLedger:
 
     def apply_file(self, lines: DataFrame, file_name: str) -> bool:
         """Merge one file's lines; returns False when the file was applied before."""
-        if file_name in self._applied:
-            return False
+        return bool(self.apply_files(lines, [file_name]))
+
+    def apply_files(self, lines: DataFrame, file_names: list[str]) -> list[str]:
+        """Merge the lines of several files in one step; returns the names of those not applied before.
+
+        The best row of each dedup key survives, whichever file it came in.  So the
+        tables are the same as after applying the files one by one.
+        """
+        new = [name for name in file_names if name not in self._applied]
+        if not new:
+            return []
+        if len(new) < len(file_names):
+            lines = lines.filter(F.col("file_name").isin(new))
         self.apply_rows(
             cleaning.clean_rows(landing.parse_bronze(lines), self.as_of).select(*SILVER_COLUMNS)
         )
-        self.spark.createDataFrame([(file_name,)], "file_name string").write.mode("append").parquet(
-            self._path("applied")
-        )
-        self._applied.add(file_name)
-        return True
+        names = self.spark.createDataFrame([(name,) for name in new], "file_name string")
+        names.coalesce(1).write.mode("append").parquet(self._path("applied"))
+        self._applied.update(new)
+        return new
 
     def apply_rows(self, cleaned: DataFrame) -> list:
         """Merge cleaned (filtered, enriched) rows into silver and gold; returns the touched days.
@@ -123,28 +133,25 @@ class IncrementalLedger:
         in_days = day_col.isin([d for d in days if d is not None])
         if None in days:
             in_days = in_days | day_col.isNull()
-        merged = rows
         if self._present["silver"]:
             old = spark.read.parquet(self._path("silver")).filter(in_days)
-            merged = old.select(*rows.columns).unionByName(rows)
-        merged = cleaning.dedup_transactions(merged, DEDUP_KEYS)
-        # Stage first: the rewrite must not read the partitions it replaces.
-        staged = self._path(f"staging/{uuid.uuid4().hex}")
-        merged.write.mode("overwrite").parquet(staged)
-        staged_rows = spark.read.parquet(staged)
-        (
-            staged_rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("step_day")
-            .parquet(self._path("silver"))
-        )
+            merged = cleaning.dedup_transactions(old.select(*rows.columns).unionByName(rows), DEDUP_KEYS)
+            # Stage first: the rewrite must not read the partitions it replaces.
+            staged = self._path(f"staging/{uuid.uuid4().hex}")
+            merged.write.parquet(staged)
+            rows = spark.read.parquet(staged)
+        self._replace_days(rows, "silver")
         self._present["silver"] = True
-        parts = profiles.profile_parts(staged_rows, "step_day")
+        self._replace_days(profiles.profile_parts(rows, "step_day"), "parts")
+
+    def _replace_days(self, rows: DataFrame, name: str) -> None:
+        """Rewrite the days in ``rows``, each in few files: a day's rows are brought together, and a large day is split."""
         (
-            parts.write.mode("overwrite")
+            rows.hint("rebalance", "step_day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("step_day")
-            .parquet(self._path("parts"))
+            .parquet(self._path(name))
         )
 
     def _refresh_gold(self, accounts: DataFrame) -> None:

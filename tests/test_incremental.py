@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerlens.jobs.landing import growing_groups
 from ledgerlens.operators.cleaning import silver_transform
 from ledgerlens.operators.profiles import risk_profiles
 from ledgerlens.plans.medallion import IncrementalLedger
@@ -44,3 +45,22 @@ def test_merge_equals_full_refresh_and_repeat_is_noop(spark):
     again = IncrementalLedger(spark, ledger.root)
     assert again.applied_files() == set(FILES)
     assert not again.apply_file(lines.filter(F.col("file_name") == "b.csv"), "b.csv")
+
+
+def test_files_merged_together_equal_a_full_refresh(spark):
+    lines = _lines(spark)
+    ledger = IncrementalLedger(spark, fresh_path(spark, "test-incremental"))
+    assert ledger.apply_files(lines.filter("file_name = 'a.csv'"), ["a.csv"]) == ["a.csv"]
+    # a.csv is among the lines again, and must not count again.
+    assert ledger.apply_files(lines, sorted(FILES)) == ["b.csv", "c.csv"]
+    full = risk_profiles(silver_transform(landing.parse_bronze(lines), None))
+    got = ledger.gold()
+    assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+    assert IncrementalLedger(spark, ledger.root).applied_files() == set(FILES)
+
+
+def test_merges_grow_with_the_logarithm_of_files():
+    names = [f"{i:05d}.csv" for i in range(20_000)]
+    groups = list(growing_groups(names))
+    assert sum(groups, []) == names and len(groups) == 15
+    assert list(growing_groups([])) == []
