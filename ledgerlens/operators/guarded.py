@@ -2,21 +2,22 @@
 
 The breaker (per service) and the rate limiter (per account key) feed each
 other: a call the breaker refuses is not admitted by the limiter, and a
-call the limiter blocks changes no breaker state.  Neither can be replayed
+call the limiter blocks changes no breaker state.  So neither can be replayed
 alone, and one global replay would run in a single task.
 
-Instead the two are solved as a fixpoint.  Starting from "nothing refused",
-the limiter is replayed given the refused calls, then the breaker given
-the limited calls, until the refused set stops changing.  Each call's
-status depends only on earlier calls, so the consistent assignment is
-unique and equals the sequential replay; the iteration reaches it after at
-most as many rounds as the longest chain of cross-effects, in practice a
-handful.  Each round is two partitioned replays (bursts per account,
-segments per service) and is checkpointed to the shared folder.
+Instead the log is cut into slices of time, which are replayed side by side, each as if
+nothing had come before.  What a slice leaves behind is small: open breakers,
+failure counts and the calls admitted within the last window.  A slice that began with
+another state than the one before it has left is replayed again from that state, until all
+fit together.  A state is soon forgotten, so few slices need more than two replays.
 """
 
 from __future__ import annotations
 
+import json
+from itertools import pairwise
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +25,63 @@ from ledgerlens.operators import calls as ops
 from ledgerlens.operators.lookups import lookup_status
 from ledgerlens.session import stage
 
+#: The state of a service that has seen no calls: breakers, then admitted calls.
+NOTHING = "[[], []]"
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+_REPLAYED = "call_id long, service string, account_key string, micros long, status string, slice int, state string"
 
 
-def _breaker_seed_rows(state: DataFrame, timeout_seconds: int) -> DataFrame:
-    """Synthetic FAIL calls that rebuild a carried breaker state before the real calls.
+def _service(starts: dict[int, str], max_calls: int, window: int, max_errors: int, timeout: int):
+    """The sequential rule for one slice's calls in order, as a self-contained function for ``mapInPandas``.
 
-    One failure recreates ``e = 1``; two failures at ``open_until - timeout``
-    recreate ``e = 2`` with the same ``open_until``.  They get negative ids
-    and never reach the rate limiter or the output.
+    After the statuses comes one row with the state that the slice leaves behind.  Times are in microseconds.
     """
-    far_past = F.lit(0).cast("long")
-    t_open = F.col("open_until") - F.lit(timeout_seconds * 1_000_000)
-    one = state.filter(F.col("errors") == 1).select(
-        "service", F.timestamp_micros(far_past).alias("called_at"), F.lit(-2).cast("long").alias("call_id")
-    )
-    two = state.filter(F.col("errors") >= 2).select(
-        "service", F.timestamp_micros(t_open).alias("called_at"), F.explode(F.array(F.lit(-2).cast("long"), F.lit(-1).cast("long"))).alias("call_id")
-    )
-    return one.unionByName(two).withColumn("_kind", F.lit(ops.FAIL))
+    nothing = NOTHING
+
+    def within(admitted, now):
+        recent = ((key, [t for t in times if now - t < window]) for key, times in admitted.items())
+        return {key: times for key, times in recent if times}
+
+    def left(breakers, admitted, now) -> str:
+        # A breaker whose time is over acts like one that lacks a single error.
+        counts = ((s, e, until) if e >= max_errors and until > now else (s, min(e, max_errors - 1), 0) for s, (e, until) in breakers.items())
+        return json.dumps([sorted((c for c in counts if c[1]), key=str), sorted(within(admitted, now).items(), key=str)])
+
+    def run(batches):
+        number, breakers, admitted, now = None, {}, {}, 0
+        for calls in batches:
+            if calls.empty:
+                continue
+            if number is None:
+                number = int(calls["slice"].iloc[0])
+                errors, times = json.loads(starts.get(number, nothing))
+                breakers, admitted = {s: (e, until) for s, e, until in errors}, dict(times)
+            statuses = []
+            for service, key, now, ok, lookup in zip(*(calls[c].tolist() for c in ("service", "account_key", "micros", "ok", "_lookup")), strict=True):
+                errors, until = breakers.get(service, (0, 0))
+                if errors >= max_errors:
+                    if now < until:
+                        statuses.append("CIRCUIT_OPEN")
+                        continue
+                    errors = max_errors - 1
+                recent = [t for t in admitted.get(key, ()) if now - t < window]
+                if len(recent) >= max_calls:
+                    statuses.append("RATE_LIMITED")
+                    continue
+                admitted[key] = [*recent, now]
+                if ok or lookup == "INVALID_INPUT":
+                    breakers[service] = (0, 0)
+                    statuses.append(lookup)
+                else:
+                    breakers[service] = (errors + 1, now + timeout)
+                    statuses.append("DATABASE_ERROR")
+            admitted = within(admitted, now)
+            yield calls[["call_id", "service", "account_key", "micros"]].assign(status=statuses, slice=number, state=None)
+        if number is not None:
+            none = dict.fromkeys(["call_id", "service", "account_key", "micros", "status"])
+            yield pd.DataFrame([{**none, "slice": number, "state": left(breakers, admitted, now)}])
+
+    return run
 
 
 def guarded_replay(
@@ -53,51 +90,34 @@ def guarded_replay(
     time_window: int = ops.TIME_WINDOW_SECONDS,
     max_errors: int = ops.MAX_ERRORS,
     timeout_seconds: int = ops.TIMEOUT_SECONDS,
-    limiter_seed: DataFrame | None = None,
-    breaker_seed: DataFrame | None = None,
-):
-    """The fixpoint on prepared calls; returns (statuses, per-call breaker output, limited flags).
-
-    ``base`` has call_id, called_at, service, account_id, account_key, ok,
-    _invalid and _lookup.  Seeds carry state from calls decided earlier:
-    ``limiter_seed`` (account_key, called_at) of admitted calls and
-    ``breaker_seed`` (service, errors, open_until in microseconds).
+    start: str = NOTHING,
+) -> tuple[DataFrame, str]:
+    """Statuses of prepared calls (see :func:`prepare_calls`), and the state after the last one.
+
+    ``start`` is the state that earlier calls have left.
     """
-    spark = base.sparkSession
-    seeds = None if breaker_seed is None else _breaker_seed_rows(breaker_seed, timeout_seconds)
-    refused = spark.createDataFrame([], "call_id long")
-    while True:
-        admitted = base.join(refused, "call_id", "left_anti")
-        limited = ops.rate_limit(admitted, max_calls, time_window, seed_admitted=limiter_seed).select("call_id", "limited")
-        kinds = base.join(limited, "call_id", "left").withColumn(
-            "_kind",
-            F.when(F.coalesce("limited", F.lit(False)), F.lit(ops.NOOP))
-            .when(F.col("_invalid") | F.col("ok"), F.lit(ops.RESET))
-            .otherwise(F.lit(ops.FAIL)),
-        ).select("service", "called_at", "call_id", "_kind")
-        if seeds is not None:
-            kinds = kinds.unionByName(seeds)
-        breaker = stage(ops.replay_breaker(kinds, max_errors, timeout_seconds), "guarded_breaker")
-        again = breaker.filter(F.col("refused") & (F.col("call_id") >= 0)).select("call_id")
-        if _same(again, refused):
-            break
-        refused = again
-    admitted = base.join(refused, "call_id", "left_anti")
-    limited = ops.rate_limit(admitted, max_calls, time_window, seed_admitted=limiter_seed).select("call_id", "limited")
-    out = base.join(limited, "call_id", "left").join(refused.withColumn("_refused", F.lit(True)), "call_id", "left")
-    final = (
-        F.when(F.col("_refused"), F.lit("CIRCUIT_OPEN"))
-        .when(F.col("limited"), F.lit("RATE_LIMITED"))
-        .when(F.col("_invalid"), F.lit("INVALID_INPUT"))
-        .when(~F.col("ok"), F.lit("DATABASE_ERROR"))
-        .otherwise(F.col("_lookup"))
-    )
-    statuses = out.select("call_id", "service", "account_key", "called_at", final.alias("status"))
-    return statuses, breaker.filter(F.col("call_id") >= 0), limited
+    ordered = base.withColumn("micros", F.unix_micros("called_at")).repartitionByRange("micros").sortWithinPartitions("micros", "call_id")
+    sliced = stage(ordered.withColumn("slice", F.spark_partition_id()), "slices")
+    first = sliced.agg(F.min("slice")).first()[0]
+    starts, ends, rounds, again = {first: start}, {}, [], None
+    while again is None or again:
+        rows = sliced if again is None else sliced.filter(F.col("slice").isin(again))
+        rule = _service(dict(starts), max_calls, time_window * 1_000_000, max_errors, timeout_seconds * 1_000_000)
+        found = stage(rows.mapInPandas(rule, _REPLAYED), "statuses")
+        ends.update({r.slice: r.state for r in found.filter("state is not null").select("slice", "state").collect()})
+        rounds = [r.filter(~F.col("slice").isin(again)) for r in rounds] + [found.filter("state is null")]
+        handed = {after: ends[before] for before, after in pairwise(sorted(ends))}
+        again = [n for n, state in handed.items() if state != starts.get(n, NOTHING)]
+        starts.update(handed)
+    statuses = rounds[0]
+    for more in rounds[1:]:
+        statuses = statuses.unionByName(more)
+    statuses = statuses.select("call_id", "service", "account_key", F.timestamp_micros("micros").alias("called_at"), "status")
+    return statuses, ends[max(ends)] if ends else start
 
 
 def prepare_calls(calls: DataFrame, gold: DataFrame) -> DataFrame:
-    """Unique calls with their account key, limit validity and lookup status."""
+    """Unique calls with their account key and lookup status."""
     status = lookup_status(calls, gold).select("call_id", F.col("status").alias("_lookup"))
     return (
         ops.unique_calls(calls)
@@ -106,10 +126,8 @@ def prepare_calls(calls: DataFrame, gold: DataFrame) -> DataFrame:
             "call_id",
             "called_at",
             "service",
-            "account_id",
             ops.account_key(F.col("account_id")).alias("account_key"),
             "ok",
-            (F.col("_lookup") == "INVALID_INPUT").alias("_invalid"),
             "_lookup",
         )
     )
@@ -124,6 +142,4 @@ def guarded_lookup_calls(
     timeout_seconds: int = ops.TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Final status of every call: CIRCUIT_OPEN, RATE_LIMITED, INVALID_INPUT, DATABASE_ERROR, OK or NOT_FOUND."""
-    base = stage(prepare_calls(calls, gold), "guarded_calls")
-    statuses, _, _ = guarded_replay(base, max_calls, time_window, max_errors, timeout_seconds)
-    return statuses
+    return guarded_replay(prepare_calls(calls, gold), max_calls, time_window, max_errors, timeout_seconds)[0]

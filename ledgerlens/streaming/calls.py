@@ -7,9 +7,9 @@ calls go to a side output and change no state.  Every other call is held
 until no call that precedes it can still arrive, and is then decided exactly as the
 batch rule decides it.  Each decision is emitted once.
 
-The first step splits arriving calls into tables of late and timely ones, one folder per batch.
-Rules with one state per key then run over the timely calls as a stateful stream:
-Spark keeps held calls and the rule's memory in its state store, and the watermark releases them.
+The first step splits arriving calls into tables of late and timely ones, one folder per batch, and
+finds the timely calls that have become final.  Rules with one state per key then run over the
+final calls as a stateful stream: Spark keeps what the rule remembers in its state store.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.operators import calls as ops
-from ledgerlens.operators.guarded import guarded_replay, prepare_calls
+from ledgerlens.operators.guarded import NOTHING, guarded_replay, prepare_calls
 from ledgerlens.operators.sequences import running_aggregate
 
 LATENESS_SECONDS = 7 * 3600
@@ -89,6 +89,20 @@ class CallStream:
         self._write(marked.filter("not late").select(*_COLUMNS), "timely", batch_id)
         newest = marked.agg(F.greatest(F.max("_ct"), F.lit(prior)).alias("newest"))
         self._write(newest, "arrivals", batch_id)
+        now, _ = self._newest(batch_id + 1)
+        late = self.lateness * 1_000_000
+        self.settle(self._between(batch_id, None if prior is None else prior - late, None if now is None else now - late), batch_id)
+
+    def settle(self, final: DataFrame, batch_id: int) -> None:
+        """Take up the calls that this batch has made final: no call before them can still arrive."""
+        raise NotImplementedError
+
+    def _between(self, batch_id: int, start: int | None, end: int | None) -> DataFrame:
+        """Timely calls received up to this batch and made from ``start`` up to ``end`` (microseconds; an open ``start`` means all)."""
+        made = F.unix_micros("called_at")
+        timely = self.spark.read.schema(f"{CALL_SCHEMA}, batch_id int").parquet(f"{self.root}/timely").filter(F.col("batch_id") <= batch_id)
+        rows = timely.filter(F.lit(False) if end is None else made < end)
+        return (rows if start is None else rows.filter(made >= start)).select(*_COLUMNS).distinct()
 
     def run(self, calls: DataFrame) -> None:
         """Process everything available now, then stop."""
@@ -111,35 +125,33 @@ class CallStream:
         return self._table("late").distinct()
 
 
-#: A rule takes what it remembers of a key and its next calls in order, as (time in microseconds, call id, ok);
-#: it returns what to remember, and the output values of calls that it has something to say about.
-Rule = Callable[[list, list[tuple[int, int, bool]]], tuple[list, list[tuple]]]
+#: Keys that are decided together.  A group costs about a millisecond, so accounts do not get one each.
+SHARDS = 64
+
+#: A rule takes what it remembers of a key (None at first) and its next call, as time in microseconds and ok.
+#: It returns what to remember, and the call's output value, None if it has nothing to say about it.
+Rule = Callable[[object, int, bool], tuple[object, object]]
 
 
-def held_until_final(rule: Rule, columns: list[str]):
-    """A stateful group function that holds a key's calls until the watermark has passed them, then applies ``rule``.
+def decided_in_order(rule: Rule, lasts: Callable[[object, int], bool], value: str):
+    """A stateful group function that applies ``rule`` to final calls, each key's in order.
 
-    The state is one JSON text: what the rule remembers, and the held calls by their ids, so that copies count once.
+    The state is one JSON text: what the rule remembers of each key, as long as it ``lasts`` at the time of the last call.
     """
 
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        memory, held = json.loads(state.get[0]) if state.exists else ([], {})
-        for frame in frames:
-            calls = frame[frame["call_id"].notna()]
-            held.update({str(int(i)): (t, bool(ok)) for i, t, ok in zip(calls["call_id"], calls["micros"].tolist(), calls["ok"], strict=True)})
-        final = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((t, int(i), ok) for i, (t, ok) in held.items() if t <= final)
-        held = {i: own for i, own in held.items() if own[0] > final}
-        memory, rows = rule(memory, ready)
-        if held or memory:
-            state.update((json.dumps([memory, held]),))
-            if held:
-                state.setTimeoutTimestamp(min(t for t, _ in held.values()) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        out = pd.DataFrame(rows, columns=columns)
-        out.insert(0, "key", key[0])
-        yield out
+    def step(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        memory = dict(json.loads(state.get[0])) if state.exists else {}
+        calls = pd.concat(list(frames), ignore_index=True).sort_values(["micros", "call_id"])
+        now = 0
+        for at in range(0, len(calls), 50_000):
+            part, values = calls.iloc[at : at + 50_000], []
+            for key, now, ok in zip(part["key"].tolist(), part["micros"].tolist(), part["ok"].tolist(), strict=True):
+                memory[key], said = rule(memory.get(key), now, ok)
+                values.append(said)
+            memory = {key: own for key, own in memory.items() if lasts(own, now)}
+            told = [i for i, said in enumerate(values) if said is not None]
+            yield part[["key", "call_id", "micros"]].iloc[told].assign(**{value: [values[i] for i in told]})
+        state.update((json.dumps(list(memory.items())),))
 
     return step
 
@@ -148,28 +160,33 @@ class KeyedCallStream(CallStream):
     """A rule with one state per key, which Spark's state store keeps."""
 
     key = ""
-    columns: dict[str, str] = {}
+    value = ""  # name and type of the rule's output
 
-    def rule(self) -> Rule:
+    def rule(self) -> tuple[Rule, Callable[[object, int], bool]]:
+        """The rule, and whether what it remembers of a key still matters at a time."""
         raise NotImplementedError
 
     def key_column(self):
         return F.col(self.key)
 
+    def settle(self, final: DataFrame, batch_id: int) -> None:
+        self._write(final, "final", batch_id)
+
     def run(self, calls: DataFrame) -> None:
         super().run(calls)
         self._decide()
 
     def _decide(self) -> None:
-        """Run the rule over the timely calls that it has not seen, and stop."""
-        timely = self.spark.readStream.schema(CALL_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/timely")
-        # The watermark drops calls as old as itself, and no timely call may be: hence the extra second.
-        keyed = timely.withWatermark("called_at", f"{self.lateness + 1} seconds").select(
-            self.key_column().alias("key"), "called_at", F.unix_micros("called_at").alias("micros"), "call_id", "ok"
-        )
-        schema = ", ".join(f"{name} {kind}" for name, kind in {"key": "string", **self.columns}.items())
-        decided = keyed.groupBy("key").applyInPandasWithState(
-            held_until_final(self.rule(), list(self.columns)), schema, "state string", "append", GroupStateTimeout.EventTimeTimeout
+        """Run the rule over the final calls that it has not seen, and stop."""
+        final = self.spark.readStream.schema(CALL_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/final")
+        keyed = final.select(self.key_column().alias("key"), F.unix_micros("called_at").alias("micros"), "call_id", "ok")
+        keyed = keyed.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(SHARDS)))
+        decided = keyed.groupBy("shard").applyInPandasWithState(
+            decided_in_order(*self.rule(), self.value.split()[0]),
+            f"key string, call_id long, micros long, {self.value}",
+            "state string",
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
         (
             decided.select(F.col("key").alias(self.key), F.timestamp_micros("micros").alias("called_at"), "*")
@@ -187,18 +204,18 @@ class KeyedCallStream(CallStream):
 
         The stream can go on afterwards.  Calls made before the last one decided
         here then count as late, since they can no longer be decided in order.
-        A row without a call moves the watermark past all held calls.
         """
-        last = self._table("timely").filter("call_id is not null").agg(F.max(F.unix_micros("called_at"))).first()[0]
-        if last is None:
+        newest, number = self._newest()
+        if newest is None:
             return
-        _, number = self._newest()
-        end = last + self.lateness * 1_000_000
-        empty = self.spark.createDataFrame([(None,) * len(_COLUMNS)], CALL_SCHEMA)
-        marker = empty.withColumn("called_at", F.timestamp_micros(F.lit(end + 1_001_000)))
-        newest = self.spark.createDataFrame([(end + 2000,)], "newest long")
-        for name, row in (("timely", marker), ("arrivals", newest)):
-            row.coalesce(1).write.mode("append").parquet(f"{self.root}/{name}/batch_id={number - 1}")
+        late = self.lateness * 1_000_000
+        # The folder is named after the newest call, so a drain that runs again after a failure replaces its rows.
+        path = f"{self.root}/final/drained-{newest}"
+        self._between(number, newest - late, newest + 1).write.mode("overwrite").parquet(path)
+        last = self.spark.read.schema(CALL_SCHEMA).parquet(path).agg(F.max(F.unix_micros("called_at"))).first()[0]
+        if last is not None:
+            arrived = self.spark.createDataFrame([(last + late + 1,)], "newest long")
+            arrived.coalesce(1).write.mode("append").parquet(f"{self.root}/arrivals/batch_id={number - 1}")
         self._decide()
 
 
@@ -206,7 +223,7 @@ class RateLimitStream(KeyedCallStream):
     """The per-account sliding-window limit; it remembers the last admitted times of each key."""
 
     key = "account_key"
-    columns = {"call_id": "long", "micros": "long", "limited": "boolean"}
+    value = "limited boolean"
 
     def __init__(self, spark, root, max_calls=ops.MAX_CALLS, time_window=ops.TIME_WINDOW_SECONDS, **kw):
         super().__init__(spark, root, **kw)
@@ -216,19 +233,15 @@ class RateLimitStream(KeyedCallStream):
     def key_column(self):
         return ops.account_key(F.col("account_id"))
 
-    def rule(self) -> Rule:
+    def rule(self):
         most, window = self.max_calls, self.time_window * 1_000_000
 
-        def limit(admitted, calls):
-            rows = []
-            for t, call_id, _ in calls:
-                admitted = [x for x in admitted if t - x < window]
-                limited = len(admitted) >= most
-                admitted += [] if limited else [t]
-                rows.append((call_id, t, limited))
-            return admitted, rows
+        def limit(admitted, t, _):
+            admitted = [x for x in admitted or () if t - x < window]
+            limited = len(admitted) >= most
+            return admitted if limited else [*admitted, t], limited
 
-        return limit
+        return limit, lambda admitted, now: bool(admitted) and now - admitted[-1] < window
 
     def decisions(self) -> DataFrame:
         return super().decisions().select("call_id", "account_key", "called_at", "limited")
@@ -239,25 +252,21 @@ class FailureStreakStream(KeyedCallStream):
 
     output = "alerts"
     key = "service"
-    columns = {"call_id": "long", "micros": "long", "streak": "int"}
+    value = "streak int"
 
     def __init__(self, spark, root, max_errors=ops.MAX_ERRORS, timeout_seconds=ops.TIMEOUT_SECONDS, **kw):
         super().__init__(spark, root, **kw)
         self.max_errors = max_errors
         self.timeout = timeout_seconds
 
-    def rule(self) -> Rule:
+    def rule(self):
         least = self.max_errors
 
-        def count(memory, calls):
-            streak, rows = (memory or [0])[0], []
-            for t, call_id, ok in calls:
-                streak = 0 if ok else streak + 1
-                if streak >= least:
-                    rows.append((call_id, t, streak))
-            return [streak] if streak else [], rows
+        def count(streak, _, ok):
+            streak = 0 if ok else (streak or 0) + 1
+            return streak, streak if streak >= least else None
 
-        return count
+        return count, lambda streak, _: streak > 0
 
     def decisions(self) -> DataFrame:
         until = (F.col("called_at") + F.make_interval(secs=F.lit(self.timeout))).alias("open_until")
@@ -268,9 +277,8 @@ class GuardedLookupStream(CallStream):
     """Breaker, rate limiter and lookups over the call stream.
 
     Breaker and limiter share no key, so each batch decides the calls that have
-    become final with the batch fixpoint (:func:`ledgerlens.operators.guarded.guarded_replay`).
-    What came before is read from the stream's own tables: the last state of each
-    service's breaker, and the calls admitted within the limiter's window.
+    become final with the batch replay (:func:`ledgerlens.operators.guarded.guarded_replay`).
+    It goes on from the state that the batch before has written.
     """
 
     output = "statuses"
@@ -279,38 +287,17 @@ class GuardedLookupStream(CallStream):
         super().__init__(spark, root, **kw)
         self.gold = gold
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        before, _ = self._newest(batch_id)
-        now, _ = self._newest(batch_id + 1)
-        late = self.lateness * 1_000_000
-        self._decide(batch_id, None if before is None else before - late, None if now is None else now - late)
-
-    def _decide(self, batch_id: int, start: int | None, end: int | None) -> None:
-        """Decide the timely calls from ``start`` up to ``end`` (microseconds; an open ``start`` means all)."""
-        spark, made = self.spark, F.unix_micros("called_at")
-        statuses = "call_id long, service string, account_key string, called_at timestamp, status string, batch_id int"
-        timely = spark.read.schema(f"{CALL_SCHEMA}, batch_id int").parquet(f"{self.root}/timely").filter(F.col("batch_id") <= batch_id)
-        ready = timely.select(*_COLUMNS).distinct().filter(F.lit(False) if end is None else made < end)
-        breaker_seed = limiter_seed = None
-        if start is not None:
-            ready = ready.filter(made >= start)
-            decided = spark.read.schema(statuses).parquet(f"{self.root}/statuses").filter(F.col("batch_id") < batch_id)
-            admitted = decided.filter(~F.col("status").isin("CIRCUIT_OPEN", "RATE_LIMITED"))
-            limiter_seed = admitted.filter(made > start - ops.TIME_WINDOW_SECONDS * 1_000_000).select("account_key", "called_at")
-            states = spark.read.schema("service string, errors int, open_until long, batch_id int").parquet(f"{self.root}/breakers")
-            last = F.max_by(F.struct("errors", "open_until"), "batch_id").alias("s")
-            breaker_seed = states.filter(F.col("batch_id") < batch_id).groupBy("service").agg(last).select("service", "s.*")
-        base = self._write(prepare_calls(ready, self.gold), "prepared", batch_id)
-        found, breaker, _ = guarded_replay(base, limiter_seed=limiter_seed, breaker_seed=breaker_seed)
+    def settle(self, final: DataFrame, batch_id: int) -> None:
+        start = NOTHING
+        if batch_id:
+            states = self.spark.read.schema("state string, batch_id int").parquet(f"{self.root}/states")
+            start = states.filter(F.col("batch_id") < batch_id).agg(F.max_by("state", "batch_id")).first()[0] or NOTHING
+        found, end = guarded_replay(prepare_calls(final, self.gold), start=start)
         self._write(found, "statuses", batch_id)
-        state = F.struct(F.col("errors_after").alias("errors"), F.col("open_until_after").alias("open_until"))
-        after = breaker.join(base.select("call_id", "service", "called_at"), "call_id").groupBy("service")
-        after = after.agg(F.max_by(state, F.struct("called_at", "call_id")).alias("s")).select("service", "s.errors", "s.open_until")
-        self._write(after, "breakers", batch_id)
+        self._write(self.spark.createDataFrame([(end,)], "state string"), "states", batch_id)
 
     def drain(self) -> None:
         """Decide the calls still held, for when no earlier call is expected any more.  The stream ends with it."""
         newest, number = self._newest()
         if newest is not None:
-            self._decide(number, newest - self.lateness * 1_000_000, newest + 1)
+            self.settle(self._between(number, newest - self.lateness * 1_000_000, newest + 1), number)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -138,3 +139,33 @@ def test_rules_keep_their_state_between_arrow_batches(spark):
         assert {r.call_id: r.refused for r in ops.circuit_breaker_replay(df).collect()} == breaker
     finally:
         spark.conf.set(size, before)
+
+
+def _service_log(n=400):
+    """A busy log with long outages, made up for the test: state is carried over every cut."""
+    rng = random.Random(4)
+    return [(i, i * 3 + rng.random(), rng.choice(["s1", "s2"]), rng.choice(["C1", "C2", "C3"]), rng.random() < (0.1 if i % 200 < 120 else 0.9)) for i in range(n)]
+
+
+def test_guarded_slices_equal_one_replay(spark):
+    rows, breakers, admitted, expected = _service_log(), {}, {}, {}
+    for i, t, service, account, ok in rows:
+        errors, until = breakers.get(service, (0, 0))
+        recent = [x for x in admitted.get(account, []) if t - x < 30]
+        if errors >= 2 and t < until:
+            expected[i] = "CIRCUIT_OPEN"
+        elif len(recent) >= 3:
+            expected[i] = "RATE_LIMITED"
+        else:
+            admitted[account] = [*recent, t]
+            breakers[service] = (0, 0) if ok else (min(errors, 1) + 1, t + 60)
+            expected[i] = "NOT_FOUND" if ok else "DATABASE_ERROR"
+    gold = spark.createDataFrame([], "account_id string, total_transactions long")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = guarded_lookup_calls(calls_df(spark, rows), gold).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert {r.call_id: r.status for r in got} == expected and len(got) == len(rows)
+    assert {"CIRCUIT_OPEN", "RATE_LIMITED"} < set(expected.values())
