@@ -139,15 +139,20 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     ``n_variants`` counts distinct rows over the 11 normalized columns (1 means
     exact copies only); ``flag_conflict`` marks groups holding both a 0 and a 1
     system flag, where the survivor choice decides the outcome.
+
+    Nearly all rows differ, so counting them where they are read saves nothing and takes
+    memory for a whole split of the input.  They are dealt out first, into small partitions.
     """
-    rows = integrity_filter(standardize_columns(bronze))
     normalized = [dst for _, dst in SILVER_RENAMES]
+    rows = integrity_filter(standardize_columns(bronze)).repartition(*normalized)
     flag = F.col("is_system_flagged")
     return (
-        rows.groupBy(*DEDUP_KEYS)
+        rows.groupBy(*normalized)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(*DEDUP_KEYS)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(*normalized)).alias("n_variants"),
+            F.sum("_copies").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_variants"),
             F.coalesce(F.max(flag == 0), F.lit(False)).alias("_has0"),
             F.coalesce(F.max(flag == 1), F.lit(False)).alias("_has1"),
         )

@@ -93,9 +93,13 @@ def with_effective_limit(calls: DataFrame) -> DataFrame:
 
 
 def recent_transactions_batch(calls: DataFrame, silver: DataFrame) -> DataFrame:
-    """Every recent-transactions call answered with its own clamped number of rows."""
+    """Every recent-transactions call answered with its own clamped number of rows.
+
+    Silver is cut to each sender's latest rows before it meets the calls.  Restricting it
+    to the accounts asked about first would bring all rows of a busy sender into one task.
+    """
     asked = with_effective_limit(unique_calls(calls)).filter(F.col("effective_limit") > 0)
-    ranked = ranked_recent(silver, asked.select("account_id"))
+    ranked = ranked_recent(silver)
     joined = asked.join(ranked, asked["account_id"] == ranked["originator_id"])
     return joined.filter(F.col("rank") <= F.col("effective_limit")).select(
         "call_id", "rank", *RECENT_COLUMNS

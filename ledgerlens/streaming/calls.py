@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,20 +138,27 @@ def decided_in_order(rule: Rule, lasts: Callable[[object, int], bool], value: st
     """A stateful group function that applies ``rule`` to final calls, each key's in order.
 
     The state is one JSON text: what the rule remembers of each key, as long as it ``lasts`` at the time of the last call.
+    Calls wait for their order as plain numbers, with a number for each key, since one group may hold most of a large log.
     """
 
     def step(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         memory = dict(json.loads(state.get[0])) if state.exists else {}
-        calls = pd.concat(list(frames), ignore_index=True).sort_values(["micros", "call_id"])
-        now = 0
-        for at in range(0, len(calls), 50_000):
-            part, values = calls.iloc[at : at + 50_000], []
-            for key, now, ok in zip(part["key"].tolist(), part["micros"].tolist(), part["ok"].tolist(), strict=True):
+        numbers, parts, now = {}, [], 0
+        for frame in frames:
+            codes = np.fromiter((numbers.setdefault(key, len(numbers)) for key in frame["key"]), np.int32, len(frame))
+            parts.append((codes, *(frame[c].to_numpy() for c in ("micros", "call_id", "ok"))))
+        codes, micros, ids, oks = (np.concatenate(column) for column in zip(*parts, strict=True))
+        keys, order = list(numbers), np.lexsort((ids, micros))
+        for at in range(0, len(order), 50_000):
+            part, told, values = order[at : at + 50_000], [], []
+            for i, code, now, ok in zip(part.tolist(), codes[part].tolist(), micros[part].tolist(), oks[part].tolist(), strict=True):
+                key = keys[code]
                 memory[key], said = rule(memory.get(key), now, ok)
-                values.append(said)
+                if said is not None:
+                    told.append(i)
+                    values.append(said)
             memory = {key: own for key, own in memory.items() if lasts(own, now)}
-            told = [i for i, said in enumerate(values) if said is not None]
-            yield part[["key", "call_id", "micros"]].iloc[told].assign(**{value: [values[i] for i in told]})
+            yield pd.DataFrame({"key": [keys[code] for code in codes[told]], "call_id": ids[told], "micros": micros[told], value: values})
         state.update((json.dumps(list(memory.items())),))
 
     return step
