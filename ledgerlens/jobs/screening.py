@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.jobs.ledger import silver
 from ledgerlens.operators import classifier, fraud
-from ledgerlens.session import path_exists, read_table, shared_root, stage
+from ledgerlens.session import path_exists, read_table, shared_root, stored
 
 
 def screen_model(spark: SparkSession, messages: DataFrame) -> PipelineModel:
@@ -59,5 +59,5 @@ def fraud_model(spark: SparkSession, rows: DataFrame) -> PipelineModel | None:
 
 def fraud_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of fraud for every silver row of the month's last third."""
-    rows = stage(silver(spark, data_dir), "silver")
+    rows = stored(silver(spark, data_dir), "fraud", "silver")
     return fraud.score(fraud_model(spark, rows), rows)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import is_finite
+from ledgerlens.session import stored
 
 #: Last step whose labels may be learned from: two thirds of the month.
 LEARN_UNTIL = 496
@@ -51,16 +52,18 @@ def features(rows: DataFrame, history: DataFrame) -> DataFrame:
 def learn(silver: DataFrame, until: int = LEARN_UNTIL) -> PipelineModel | None:
     """A model of the labelled rows with a step up to ``until``; None without any such row.
 
-    Labels of later rows are never read.
+    Labels of later rows are never read.  Training goes over its rows several times, so
+    their features are written first.
     """
     past = silver.filter(F.col("step") <= until)
     labelled = past.filter(F.col("is_actual_fraud").isNotNull())
     rows = features(labelled, past).withColumn("label", (F.col("is_actual_fraud") != 0).cast("double"))
-    if labelled.isEmpty():
-        return None
     names = [c for c in rows.columns if c.startswith("f_")]
+    rows = stored(rows.select("label", *names), "fraud", "features")
+    if rows.isEmpty():
+        return None
     steps = [VectorAssembler(inputCols=names, outputCol="features"), LogisticRegression(regParam=1e-4, maxIter=50)]
-    return Pipeline(stages=steps).fit(rows.select("label", *names))
+    return Pipeline(stages=steps).fit(rows)
 
 
 def score(model: PipelineModel | None, silver: DataFrame, after: int = LEARN_UNTIL) -> DataFrame:

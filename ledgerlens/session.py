@@ -90,3 +90,13 @@ def stage(df, *parts: str):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stored(df, *parts: str):
+    """Write ``df`` to new Parquet files and return the rows as read back, computing them once.
+
+    Unlike rows from :func:`stage`, these are compressed, and a later step reads only the columns that it needs.
+    """
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -64,3 +64,18 @@ def test_later_labels_are_never_read(spark, tiny_dir):
     hidden = silver.withColumn("is_actual_fraud", F.when(F.col("step") <= 496, F.col("is_actual_fraud")))
     assert equal(fraud.score(fraud.learn(silver), silver), fraud.score(fraud.learn(hidden), hidden))
     assert {r.p_fraud for r in fraud.score(fraud.learn(silver.filter("step > 496")), silver).collect()} == {0.5}
+
+
+def test_fraud_features_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(balance):
+        seen.add(1)
+        return balance
+
+    # Ledger rows made up for the test; every fifth is labelled as fraud.
+    rows = [(i, "TRANSFER", 10.0 + i, f"C1000{i % 7}", 50.0 + i, 40.0, "C20001", 0.0, 0.0, int(i % 5 == 0), 0) for i in range(60)]
+    silver = silver_transform(bronze_df(spark, rows)).localCheckpoint()
+    watched = silver.withColumn("old_balance_orig", F.udf(noted, "double").asNondeterministic()("old_balance_orig"))
+    assert fraud.learn(watched) is not None
+    assert seen.value == 60
