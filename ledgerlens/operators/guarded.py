@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import calls as ops
 from ledgerlens.operators.lookups import lookup_status
-from ledgerlens.session import stage
+from ledgerlens.session import stage, stored
+
+#: Calls in one slice.  Smaller ones would cost more to start than to replay, and an outage would span more of them.
+SLICE_CALLS = 200_000
 
 #: The state of a service that has seen no calls: breakers, then admitted calls.
 NOTHING = "[[], []]"
@@ -96,14 +99,16 @@ def guarded_replay(
 
     ``start`` is the state that earlier calls have left.
     """
-    ordered = base.withColumn("micros", F.unix_micros("called_at")).repartitionByRange("micros").sortWithinPartitions("micros", "call_id")
+    rows = stored(base.withColumn("micros", F.unix_micros("called_at")), "guarded", "calls")
+    slices = max(1, -(-rows.count() // SLICE_CALLS))
+    ordered = rows.repartitionByRange(slices, "micros").sortWithinPartitions("micros", "call_id")
     sliced = stage(ordered.withColumn("slice", F.spark_partition_id()), "slices")
     first = sliced.agg(F.min("slice")).first()[0]
     starts, ends, rounds, again = {first: start}, {}, [], None
     while again is None or again:
         rows = sliced if again is None else sliced.filter(F.col("slice").isin(again))
         rule = _service(dict(starts), max_calls, time_window * 1_000_000, max_errors, timeout_seconds * 1_000_000)
-        found = stage(rows.mapInPandas(rule, _REPLAYED), "statuses")
+        found = stored(rows.mapInPandas(rule, _REPLAYED), "guarded", "statuses")
         ends.update({r.slice: r.state for r in found.filter("state is not null").select("slice", "state").collect()})
         rounds = [r.filter(~F.col("slice").isin(again)) for r in rounds] + [found.filter("state is null")]
         handed = {after: ends[before] for before, after in pairwise(sorted(ends))}

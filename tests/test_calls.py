@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import calls as ops
+from ledgerlens.operators import guarded
 from ledgerlens.operators.guarded import guarded_lookup_calls
 from ledgerlens.operators.profiles import risk_profiles
 from ledgerlens.operators.cleaning import silver_transform
@@ -147,6 +148,19 @@ def _service_log(n=400):
     return [(i, i * 3 + rng.random(), rng.choice(["s1", "s2"]), rng.choice(["C1", "C2", "C3"]), rng.random() < (0.1 if i % 200 < 120 else 0.9)) for i in range(n)]
 
 
+def test_slices_follow_the_number_of_calls(spark, monkeypatch):
+    """However small the slices, statuses stay the same; few calls make one slice, which one round replays."""
+    rounds, replay = [], guarded._service
+    monkeypatch.setattr(guarded, "_service", lambda starts, *limits: rounds.append(len(starts)) or replay(starts, *limits))
+    gold = spark.createDataFrame([], "account_id string, total_transactions long")
+    log, found = calls_df(spark, _service_log()), []
+    for size in (guarded.SLICE_CALLS, 50):
+        monkeypatch.setattr(guarded, "SLICE_CALLS", size)
+        found.append(sorted(guarded_lookup_calls(log, gold).collect()))
+        assert (len(rounds) == 1) == (size > 50)
+    assert found[0] == found[1]
+
+
 def test_guarded_slices_equal_one_replay(spark):
     rows, breakers, admitted, expected = _service_log(), {}, {}, {}
     for i, t, service, account, ok in rows:
