@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import extract_account_id
 from ledgerlens.operators import conversations as conv
 from ledgerlens.plans import audit
+from ledgerlens.session import stored
 
 MESSAGE_SCHEMA = (
     "msg_id long, conv_id long, turn int, role string, text string, sent_at timestamp, review_label int"
@@ -57,8 +59,19 @@ class AuditStream:
         self.gold = gold
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
-        """Audit the latest requests (``conv_id, text``) of the conversations that changed."""
-        audited = audit.audit_requests(requests, self.rules, self.terms, self.silver, self.gold)
+        """Audit the latest requests (``conv_id, text``) of the conversations that changed.
+
+        A batch asks about few accounts.  Their ids are written first, so that Spark knows how few they are and
+        picks their ledger rows out where it reads them, instead of shuffling the whole ledger for every batch.
+        """
+        path = f"{self.root}/requests/batch_id={batch_id}"
+        requests.write.mode("overwrite").parquet(path)
+        requests = self.spark.read.schema(requests.schema).parquet(path)
+        asked = requests.select(extract_account_id(F.col("text")).alias("account_id")).distinct()
+        asked = stored(asked, "audit", "asked")
+        gold = stored(self.gold.join(asked, "account_id", "left_semi"), "audit", "gold")
+        silver = self.silver.join(asked, F.col("originator_id") == F.col("account_id"), "left_semi")
+        audited = audit.audit_requests(requests, self.rules, self.terms, silver, gold)
         audited.write.mode("overwrite").parquet(f"{self.root}/audits/batch_id={batch_id}")
 
     def run(self, messages: DataFrame) -> None:

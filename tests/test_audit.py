@@ -12,7 +12,9 @@ from ledgerlens.functions import text as tx
 from ledgerlens.operators.cleaning import silver_transform
 from ledgerlens.operators.profiles import audit_summary, risk_profiles
 from ledgerlens.plans import audit
+from ledgerlens.session import fresh_path
 from ledgerlens.sources import landing
+from ledgerlens.streaming.chat import AuditStream
 from tests.helpers import EDGE_CSV, lines_df, messages_df
 from tests.test_text import RULES, TERMS
 
@@ -43,6 +45,26 @@ def test_audit_batch_statuses(spark):
                 assert not pattern.search(v)
 
 
+def test_streamed_audits_read_only_the_accounts_asked_about(spark, monkeypatch):
+    silver = silver_transform(landing.parse_bronze(lines_df(spark, EDGE_CSV)), None)
+    gold, terms = risk_profiles(silver), tx.terms_pattern(TERMS)
+    texts = ["Please audit C10002.", "Anything unusual today?", "Audit C10002 again.", "Please audit C99999."]
+    requests = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "conv_id long, text string")
+    expected = sorted(audit.audit_requests(requests, RULES, terms, silver, gold).collect())
+    read, whole = [], audit.audit_requests
+
+    def watched(requests, rules, terms, silver, gold):
+        read.append({r[0] for part in (silver.select("originator_id"), gold.select("account_id")) for r in part.collect()})
+        return whole(requests, rules, terms, silver, gold)
+
+    monkeypatch.setattr(audit, "audit_requests", watched)
+    stream = AuditStream(spark, fresh_path(spark, "audits"), RULES, terms, silver, gold)
+    stream.process(requests, 0)
+    stream.process(requests, 0)  # once more, as after a failure
+    assert read == [{"C10002"}] * 2
+    assert sorted(stream.table().collect()) == expected
+
+
 def test_summary_mentions_measures(spark):
     gold = spark.createDataFrame(
         [("C31007", 8, 6420.0, 802.5, 3, 77.25, 1), ("C1", 1, 10000000.0, 10000000.0, 0, 0.0, None)],
